@@ -44,9 +44,10 @@ def key_facts(events: DataFrame, seed: DataFrame, resolver, cfg: EnrichConfig =
         F.col("lat").alias("seed_lat"),
         F.col("lng").alias("seed_lng"),
         F.col("ts").alias("seed_ts"),
+        F.lit(True).alias("in_seed"),
     )
     with_seed = keys.join(seed_side, "address", "left")
-    misses = with_seed.where(F.col("seed_lat").isNull()).select(F.col("address").alias("key"))
+    misses = with_seed.where(F.col("in_seed").isNull()).select(F.col("address").alias("key"))
     looked = resolver.resolve(misses).select(
         F.col("key").alias("address"),
         F.col("lat").alias("res_lat"),
@@ -55,8 +56,10 @@ def key_facts(events: DataFrame, seed: DataFrame, resolver, cfg: EnrichConfig =
         "error",
         "reply_status",
     )
-    return with_seed.join(looked, "address", "left").withColumn(
-        "seeded", F.col("seed_lat").isNotNull()
+    return (
+        with_seed.join(looked, "address", "left")
+        .withColumn("seeded", F.col("in_seed").isNotNull())
+        .drop("in_seed")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -31,6 +32,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).isoformat()
     if hasattr(v, "isoformat"):
         if getattr(v, "tzinfo", None) is not None:
             v = pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
