@@ -33,10 +33,13 @@ def event_keys(events: DataFrame) -> DataFrame:
     )
 
 
-def key_facts(events: DataFrame, seed: DataFrame, resolver, cfg: EnrichConfig = DEFAULT) -> DataFrame:
+def key_facts(
+    events: DataFrame, seed: DataFrame, resolver, cfg: EnrichConfig = DEFAULT, lookup_seeded: bool = False
+) -> DataFrame:
     """One row per event key with its seed entry and, for unseeded keys, its lookup.
 
-    Only keys missing from the seed are looked up, each exactly once.
+    Only keys missing from the seed are looked up, each exactly once, unless
+    ``lookup_seeded`` asks for every key (for caches whose entries expire).
     """
     keys = event_keys(events)
     seed_side = seed.select(
@@ -47,7 +50,8 @@ def key_facts(events: DataFrame, seed: DataFrame, resolver, cfg: EnrichConfig =
         F.lit(True).alias("in_seed"),
     )
     with_seed = keys.join(seed_side, "address", "left")
-    misses = with_seed.where(F.col("in_seed").isNull()).select(F.col("address").alias("key"))
+    asked = with_seed if lookup_seeded else with_seed.where(F.col("in_seed").isNull())
+    misses = asked.select(F.col("address").alias("key"))
     looked = resolver.resolve(misses).select(
         F.col("key").alias("address"),
         F.col("lat").alias("res_lat"),
