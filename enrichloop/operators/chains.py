@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichloop.session import ship_package
+
 
 CHAIN_SCHEMA = "key string, at_us long, step int"
 
@@ -58,6 +60,7 @@ def gap_chains(
     ``candidates`` has columns ``key`` and ``at_us`` (microseconds). Returns
     key, at_us, step (1-based).
     """
+    ship_package(spark)
     times = candidates.select("key", "at_us").distinct()
     sizes = times.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
     sized = times.join(sizes, "key")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from enrichloop.functions.geocoder import first_location, lookup_status, n_results
 from enrichloop.functions.keys import qualify_address
 from enrichloop.schemas import LOOKUP_RESULT
+from enrichloop.session import ship_package
 
 
 def reply_outcomes(replies: DataFrame) -> DataFrame:
@@ -132,5 +133,6 @@ class BatchFunctionResolver:
                     }
                 )
 
+        ship_package(keys.sparkSession)
         asked = keys.select(F.col(key_col).alias("key")).repartition(self.concurrency)
         return asked.mapInPandas(call, LOOKUP_RESULT)

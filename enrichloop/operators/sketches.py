@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichloop.session import ship_package
+
 _SUMMARY_SCHEMA = "key string, count long, is_total boolean"
 
 
@@ -49,6 +51,7 @@ def heavy_hitters(keys: DataFrame, key_col: str, min_share: float, max_share_bel
     """
     if (min_share - max_share_below) / 2 <= 1.0 / (k + 1):
         raise ValueError("k too small for the requested separation")
+    ship_package(keys.sparkSession)
     summaries = keys.select(F.col(key_col).alias("key")).mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias("count"))
     merged = merged.cache()

@@ -27,3 +27,31 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/enrichloop/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python on the executors (Arrow-batched decoding, grouped
+    scans, keyed state) call this; the zip is served by the driver like any
+    ``--py-files`` entry.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    import enrichloop
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(enrichloop.__file__))
+    staging = tempfile.mkdtemp(prefix="enrichloop-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "enrichloop"), "zip", os.path.dirname(package_dir), "enrichloop"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

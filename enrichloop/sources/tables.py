@@ -26,7 +26,9 @@ def read_table_stream(
     """
     reader = spark.readStream.schema(TABLES[name])
     if path.endswith(".parquet"):
-        reader = reader.option("basePath", path.rsplit("/", 1)[0])
+        # A file stream lists a folder or a glob; a glob whose last character is
+        # a one-letter class matches exactly this one file.
+        path = f"{path[:-1]}[{path[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
