@@ -102,3 +102,35 @@ def test_keyed_unsolicited_and_null_responses(spark, tmp_path):
         [R(1, 1, "B", 48.125, 11.5), R(2, 2, "A", None, None)],
     )
     assert [g[0] for g in got] == ["request", "request"]
+
+
+def test_lookup_worker_brute_force(spark, odd_dir):
+    import pyarrow.parquet as pq
+
+    from enrichloop.plans.common import REPLIES_CTE, with_ctes
+    from enrichloop.sources.records import classify
+    from tests.oracle import duck
+
+    log = pq.read_table(f"{odd_dir}/record_log.parquet").to_pandas()
+    replies = {r.query: r for r in duck(odd_dir, with_ctes(REPLIES_CTE) + "SELECT * FROM replies").itertuples()}
+    want = {}
+    for topic, part, off, key, value in zip(log.topic, log.partition, log.offset, log.key, log.value):
+        if topic != "enrich.requests":
+            continue
+        d = classify(topic, None if value is None else bytes(value))
+        if d["reason"] is not None:
+            continue
+        q = d["address"] + ",Germany"
+        rep = replies.get(q)
+        status = "not_found" if rep is None else rep.outcome
+        ok = status == "ok"
+        want[(part, off)] = (
+            None if key is None else bytes(key).decode("utf-8"), d["address"], q,
+            rep.lat if ok else None, rep.lng if ok else None, status,
+            rep.reply_status if status == "error" else None,
+        )
+    got = {
+        (r.partition, r.offset): (r.key, r.address, r.query, r.lat, r.lng, r.status, r.error)
+        for r in jobs.lookup_worker(spark, odd_dir).collect()
+    }
+    assert got == want
