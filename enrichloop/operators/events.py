@@ -1,8 +1,11 @@
 """Raw events held to the event schema.
 
 The source delivers at least once: a redelivered event repeats its ``seq``
-with identical values, so one row per ``seq`` is kept. An event needs both an
-address and a payload; others are quarantined with a reason.
+with identical values, so one row per ``seq`` is kept. Because the copies are
+identical, that is a ``distinct`` over the row, which plans as a hash
+aggregation with map-side pre-aggregation (a ``first`` per string column would
+force a sort). An event needs both an address and a payload; others are
+quarantined with a reason.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ def is_valid_event() -> Column:
 
 def conform_events(raw: DataFrame) -> DataFrame:
     """One row per ``seq`` with non-null address and eventtype, values unchanged."""
-    return raw.where(is_valid_event()).dropDuplicates(["seq"])
+    return raw.where(is_valid_event()).select(*EVENT_COLUMNS).distinct()
 
 
 def quarantined_events(raw: DataFrame) -> DataFrame:
@@ -32,7 +35,8 @@ def quarantined_events(raw: DataFrame) -> DataFrame:
     )
     return (
         raw.where(~is_valid_event())
-        .dropDuplicates(["seq"])
+        .select(*EVENT_COLUMNS)
+        .distinct()
         .select(*EVENT_COLUMNS, reason.alias("reason"))
     )
 

@@ -11,7 +11,10 @@ and every event after that finds the key cached. Per event, first match wins:
     otherwise                             -> hit       (looked-up coordinates)
 
 Everything is computed per key first (partial aggregation, so a hot key is
-pre-reduced on every worker), then joined back to the events.
+pre-reduced on every worker), then joined back to the events. Key facts need
+no de-duplication (a redelivered copy changes neither the first nor the last
+event time), so they come from one cheap pass over the raw rows, and the
+events are de-duplicated once, in the pass that joins the facts back.
 """
 
 from __future__ import annotations
@@ -25,12 +28,8 @@ from enrichloop.operators.keyed import join_to_keys
 
 
 def event_keys(events: DataFrame) -> DataFrame:
-    """Per event key: first and last event time and number of events."""
-    return events.groupBy("address").agg(
-        F.min("ts").alias("t0"),
-        F.max("ts").alias("t_last"),
-        F.count(F.lit(1)).alias("n_events"),
-    )
+    """Per event key: first and last event time. Redelivered copies may be present."""
+    return events.groupBy("address").agg(F.min("ts").alias("t0"), F.max("ts").alias("t_last"))
 
 
 def key_facts(

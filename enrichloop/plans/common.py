@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.operators.changelog import seed_cache
-from enrichloop.operators.events import conform_events
+from enrichloop.operators.events import is_valid_event
 from enrichloop.operators.lookup import ReplyTableResolver
 from enrichloop.operators.routing import key_facts, route_events
 from enrichloop.sources.tables import read_table
@@ -24,7 +24,13 @@ def raw_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events, one per seq: seq, ts, address, eventtype."""
-    return conform_events(raw_events(spark, folder)).select("seq", "ts", "address", "eventtype")
+    valid = raw_events(spark, folder).where(is_valid_event())
+    return valid.select("seq", "ts", "address", "eventtype").distinct()
+
+
+def valid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with an address and a payload, redelivered copies included: enough for key facts."""
+    return raw_events(spark, folder).where(is_valid_event()).select("seq", "ts", "address", "eventtype")
 
 
 def changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,14 +46,11 @@ def resolver(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> R
 
 
 def facts(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
-    return key_facts(events(spark, folder), seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg)
+    return key_facts(valid_rows(spark, folder), seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg)
 
 
 def routed(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
-    evs = events(spark, folder)
-    return route_events(
-        evs, key_facts(evs, seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg), cfg
-    )
+    return route_events(events(spark, folder), facts(spark, folder, cfg), cfg)
 
 
 # --- SQL fragments (DuckDB) -------------------------------------------------

@@ -15,7 +15,7 @@ from enrichloop.functions.time import from_micros, to_micros
 from enrichloop.operators.chains import gap_chains
 from enrichloop.operators.keyed import join_to_keys
 from enrichloop.operators.routing import key_facts
-from enrichloop.plans.common import EVENTS_CTE, REPLIES_CTE, SEED_CTE, events, resolver, seed, with_ctes
+from enrichloop.plans.common import EVENTS_CTE, REPLIES_CTE, SEED_CTE, events, resolver, seed, valid_rows, with_ctes
 from enrichloop.session import run_dir
 
 
@@ -28,7 +28,7 @@ def requests_all_mode(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFA
     """
     out = run_dir(spark, "requests_all_mode")
     evs = events(spark, folder)
-    facts = key_facts(evs, seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg)
+    facts = key_facts(valid_rows(spark, folder), seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg)
     facts.write.mode("overwrite").parquet(f"{out}/key_facts")
     facts = spark.read.parquet(f"{out}/key_facts").where(~F.col("seeded"))
     failing = facts.where(F.col("status") == "error").select(F.col("address").alias("key"))
@@ -78,7 +78,7 @@ def enrich_replay_expiry(spark: SparkSession, folder: str, cfg: EnrichConfig = D
     out = run_dir(spark, "enrich_replay_expiry")
     ttl, latency = cfg.cache_ttl_us, cfg.latency_us
     evs = events(spark, folder)
-    facts = key_facts(evs, seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg, lookup_seeded=True)
+    facts = key_facts(valid_rows(spark, folder), seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg, lookup_seeded=True)
     facts.write.mode("overwrite").parquet(f"{out}/key_facts")
     facts = spark.read.parquet(f"{out}/key_facts").withColumn("f0", to_micros("seed_ts")).withColumn(
         "resolves", F.col("status") == "ok"

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichloop.operators.keyed import join_to_keys
 from enrichloop.operators.lookup import ambiguous_replies, first_candidates
 from enrichloop.plans.common import (
     EVENTS_CTE,
     REPLIES_CTE,
     ROUTED_CTE,
     SEED_CTE,
+    events,
     facts,
     raw_events,
     resolver,
@@ -81,12 +83,19 @@ SELECT key, status, reply_status FROM lookups WHERE status <> 'ok'
 """
 
 
+def _event_counts(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
+    """Per key of ``keys``: number of events, first and last event time."""
+    evs = join_to_keys(events(spark, folder), keys.select("address"), "address", "left_semi")
+    return evs.groupBy("address").agg(
+        F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
 def lookup_retry_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Unseeded keys whose lookup failed with an error and that still have parked events."""
-    f = facts(spark, folder)
-    return f.where(~F.col("seeded") & (F.col("status") == "error")).select(
-        "address", F.col("n_events").alias("parked"), "reply_status"
-    )
+    failing = facts(spark, folder).where(~F.col("seeded") & (F.col("status") == "error"))
+    counts = _event_counts(spark, folder, failing)
+    return failing.join(counts, "address").select("address", F.col("events").alias("parked"), "reply_status")
 
 
 ROUTED_SQL = with_ctes(EVENTS_CTE, SEED_CTE, REPLIES_CTE, ROUTED_CTE)
@@ -99,12 +108,13 @@ FROM routed WHERE NOT seeded AND outcome = 'error' GROUP BY address
 
 def pending_after_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Keys still parked after the lossless replay, with their waiting events."""
-    f = facts(spark, folder)
-    return f.where(~F.col("seeded") & (F.col("status") != "ok")).select(
+    parked = facts(spark, folder).where(~F.col("seeded") & (F.col("status") != "ok"))
+    counts = _event_counts(spark, folder, parked)
+    return parked.join(counts, "address").select(
         "address",
-        F.col("n_events").alias("events"),
-        F.col("t0").alias("first_ts"),
-        F.col("t_last").alias("last_ts"),
+        "events",
+        "first_ts",
+        "last_ts",
         F.when(F.col("status") == "error", F.lit("error")).otherwise(F.lit("not_found")).alias("reason"),
     )
 

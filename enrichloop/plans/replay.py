@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.functions.time import from_micros, to_micros, utc_day
-from enrichloop.operators.events import quarantined_events
 from enrichloop.operators.keyed import join_to_keys
-from enrichloop.operators.routing import key_facts, route_events
+from enrichloop.operators.routing import key_facts, route_column, route_events
 from enrichloop.plans.common import (
     EVENTS_CTE,
     REPLIES_CTE,
@@ -26,6 +25,7 @@ from enrichloop.plans.common import (
     raw_events,
     resolver,
     seed,
+    valid_rows,
     with_ctes,
 )
 from enrichloop.plans.storage import write_partitions
@@ -39,29 +39,50 @@ def _write(df: DataFrame, path: str) -> None:
 
 
 class Replay:
-    """One replay run: its facts are written once and every output derives from them."""
+    """One replay run: its facts are written once and every output derives from them.
+
+    The events are read twice: once, raw, for the key facts (partial
+    aggregation per key), and once, de-duplicated, in the single pass that
+    joins the facts back and writes enriched, parked and quarantined events.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, job: str, cfg: EnrichConfig = DEFAULT, out: str | None = None):
         self.spark, self.folder, self.cfg = spark, folder, cfg
         self.out = out or run_dir(spark, job)
         self.events = events(spark, folder)
         self.seed = seed(spark, folder, cfg)
-        _write(key_facts(self.events, self.seed, resolver(spark, folder, cfg), cfg), f"{self.out}/key_facts")
+        facts = key_facts(valid_rows(spark, folder), self.seed, resolver(spark, folder, cfg), cfg)
+        _write(facts, f"{self.out}/key_facts")
         self.facts = spark.read.parquet(f"{self.out}/key_facts")
         self.routed = route_events(self.events, self.facts, cfg)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/{name}")
 
-    def write_quarantine(self) -> None:
-        _write(quarantined_events(raw_events(self.spark, self.folder)), f"{self.out}/quarantine")
-
-    def write_routed(self) -> DataFrame:
-        """Enriched and parked events in one pass, split by a ``state`` partition."""
-        state = F.when(F.col("route") == "unresolved", F.lit("parked")).otherwise(F.lit("enriched"))
-        self.routed.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(
-            f"{self.out}/events"
+    def write_outcomes(self) -> DataFrame:
+        """Every delivered seq once, as enriched, parked or quarantined, in one pass.
+
+        Rows are split by a ``state`` partition; quarantined rows carry a reason.
+        """
+        rows = raw_events(self.spark, self.folder).select("seq", "ts", "address", "eventtype").distinct()
+        joined = join_to_keys(rows, self.facts, "address", "left", self.cfg.broadcast_max_rows)
+        bad = F.col("address").isNull() | F.col("eventtype").isNull()
+        route = F.when(~bad, route_column(self.cfg))
+        state = (
+            F.when(bad, F.lit("quarantined"))
+            .when(route == "unresolved", F.lit("parked"))
+            .otherwise(F.lit("enriched"))
+        )
+        reason = F.when(F.col("address").isNull(), F.lit("address_null")).when(
+            F.col("eventtype").isNull(), F.lit("eventtype_null")
+        )
+        out = joined.select(
+            "seq", "ts", "address", "eventtype", route.alias("route"),
+            F.when(F.col("seeded"), F.col("seed_lat")).otherwise(F.col("res_lat")).alias("lat"),
+            F.when(F.col("seeded"), F.col("seed_lng")).otherwise(F.col("res_lng")).alias("lng"),
+            "seeded", reason.alias("reason"), state.alias("state"),
         )
+        out.write.mode("overwrite").partitionBy("state").parquet(f"{self.out}/events")
         return self.table("events")
 
     def write_requests_all(self) -> None:
@@ -87,8 +108,7 @@ class Replay:
 def enrich_replay_all(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
     """Lossless replay: every parked event is released with its own payload."""
     run = Replay(spark, folder, "enrich_replay_all", cfg)
-    run.write_quarantine()
-    written = run.write_routed()
+    written = run.write_outcomes()
     run.write_requests_all()
     run.write_final_cache()
     run.write_failures()
@@ -118,8 +138,8 @@ def enrich_replay_latest(spark: SparkSession, folder: str, cfg: EnrichConfig = D
     the key's last one, and every miss sends its own request.
     """
     run = Replay(spark, folder, "enrich_replay_latest", cfg)
-    run.write_quarantine()
-    routed = run.routed
+    written = run.write_outcomes()
+    routed = written.where(F.col("state") != "quarantined")
     emitted = _last_resolved_payloads(routed)
     with_payload = join_to_keys(routed, emitted, "address", "left", cfg.broadcast_max_rows).withColumn(
         "eventtype",
@@ -151,7 +171,7 @@ def enrich_batch(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT)
     """Every event with its coordinates in one batch, looking up only uncached keys, once each."""
     run = Replay(spark, folder, "enrich_batch", cfg)
     source = F.when(F.col("seeded"), F.lit("cache")).otherwise(F.lit("lookup"))
-    written = run.write_routed()
+    written = run.write_outcomes()
     newly = run.facts.where(~F.col("seeded") & (F.col("status") == "ok")).select(
         F.col("address").alias("key"), F.col("res_lat").alias("lat"), F.col("res_lng").alias("lng")
     )
@@ -174,8 +194,7 @@ def enrichment_reconciliation(spark: SparkSession, folder: str, cfg: EnrichConfi
         F.first("address").alias("address"),
         F.first("eventtype").alias("eventtype"),
     )
-    evs = events(spark, folder)
-    f = key_facts(evs, seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg).select(
+    f = key_facts(valid_rows(spark, folder), seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg).select(
         "address", (F.col("seeded") | (F.col("status") == "ok")).alias("served")
     )
     joined = join_to_keys(per_seq, f, "address", "left", cfg.broadcast_max_rows)

@@ -21,8 +21,8 @@ from enrichloop.sources.tables import read_table
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Lookup responses, one row per seq."""
-    return read_table(spark, folder, "geo_responses").dropDuplicates(["seq"])
+    """Lookup responses, one row per seq (repeats of a seq are identical copies)."""
+    return read_table(spark, folder, "geo_responses").distinct()
 
 
 def usable_responses(spark: SparkSession, folder: str) -> DataFrame:
