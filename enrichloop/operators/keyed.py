@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from enrichloop.config import DEFAULT
 
 
-def bounded_broadcast(table: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows) -> DataFrame:
-    """``table`` with a broadcast hint when a count proves it small, else unchanged."""
-    if table.limit(max_rows + 1).count() <= max_rows:
+def bounded_broadcast(
+    table: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows, known_rows: int | None = None
+) -> DataFrame:
+    """``table`` with a broadcast hint when a count proves it small, else unchanged.
+
+    ``known_rows`` is a count already observed (for instance while the table
+    was written), which saves counting again.
+    """
+    rows = known_rows if known_rows is not None else table.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(table)
     return table
 
@@ -29,6 +36,7 @@ def join_to_keys(
     on: str | Sequence[str] | Column,
     how: str = "left",
     max_rows: int = DEFAULT.broadcast_max_rows,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to a key-level ``table``; broadcast only behind a size check."""
-    return big.join(bounded_broadcast(table, max_rows), on, how)
+    return big.join(bounded_broadcast(table, max_rows, known_rows), on, how)

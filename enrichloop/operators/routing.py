@@ -76,13 +76,15 @@ def route_column(cfg: EnrichConfig = DEFAULT):
     )
 
 
-def route_events(events: DataFrame, facts: DataFrame, cfg: EnrichConfig = DEFAULT) -> DataFrame:
+def route_events(
+    events: DataFrame, facts: DataFrame, cfg: EnrichConfig = DEFAULT, facts_rows: int | None = None
+) -> DataFrame:
     """Every event with its route and the coordinates it is served with.
 
     Columns: seq, ts, address, eventtype, route, lat, lng, seeded, t0, status,
     reply_status. Unresolved events carry null coordinates.
     """
-    joined = join_to_keys(events, facts, "address", "inner", cfg.broadcast_max_rows)
+    joined = join_to_keys(events, facts, "address", "inner", cfg.broadcast_max_rows, facts_rows)
     return joined.select(
         "seq",
         "ts",

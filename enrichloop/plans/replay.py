@@ -28,7 +28,7 @@ from enrichloop.plans.common import (
     valid_rows,
     with_ctes,
 )
-from enrichloop.plans.storage import write_partitions
+from enrichloop.plans.storage import write_counted, write_partitions
 from enrichloop.session import run_dir
 
 ROUTED_SQL = with_ctes(EVENTS_CTE, SEED_CTE, REPLIES_CTE, ROUTED_CTE)
@@ -52,9 +52,9 @@ class Replay:
         self.events = events(spark, folder)
         self.seed = seed(spark, folder, cfg)
         facts = key_facts(valid_rows(spark, folder), self.seed, resolver(spark, folder, cfg), cfg)
-        _write(facts, f"{self.out}/key_facts")
+        self.facts_rows = write_counted(facts, f"{self.out}/key_facts")
         self.facts = spark.read.parquet(f"{self.out}/key_facts")
-        self.routed = route_events(self.events, self.facts, cfg)
+        self.routed = route_events(self.events, self.facts, cfg, self.facts_rows)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/{name}")
@@ -65,7 +65,7 @@ class Replay:
         Rows are split by a ``state`` partition; quarantined rows carry a reason.
         """
         rows = raw_events(self.spark, self.folder).select("seq", "ts", "address", "eventtype").distinct()
-        joined = join_to_keys(rows, self.facts, "address", "left", self.cfg.broadcast_max_rows)
+        joined = join_to_keys(rows, self.facts, "address", "left", self.cfg.broadcast_max_rows, self.facts_rows)
         bad = F.col("address").isNull() | F.col("eventtype").isNull()
         route = F.when(~bad, route_column(self.cfg))
         state = (

@@ -58,6 +58,8 @@ def resolve_pending(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAUL
     """
     out = out or run_dir(spark, "resolve_pending")
     _, parked = _split_by_seed(spark, folder, cfg)
+    parked.write.mode("overwrite").parquet(f"{out}/pending_before")
+    parked = spark.read.parquet(f"{out}/pending_before")
     _released(spark, folder, parked).write.mode("overwrite").parquet(f"{out}/released")
     released = spark.read.parquet(f"{out}/released")
     parked.join(released.select("seq"), "seq", "left_anti").write.mode("overwrite").parquet(f"{out}/pending")

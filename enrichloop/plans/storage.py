@@ -60,3 +60,13 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet and return its row count, observed during the write itself."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation("rows_written")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
