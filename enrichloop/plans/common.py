@@ -2,8 +2,8 @@
 
 Every job reads its tables from a folder given as an argument. The SQL
 fragments below restate the same inputs for DuckDB over tables registered
-under their own names; jobs that can be stated in SQL compose them into a
-reference query beside their code.
+under their own names; jobs that can be stated in SQL compose them into a SQL
+statement of the same result, kept beside their code.
 """
 
 from __future__ import annotations

@@ -132,7 +132,7 @@ def _last_resolved_payloads(routed: DataFrame) -> DataFrame:
 
 
 def enrich_replay_latest(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
-    """Replay as the original keeps one parked event per key.
+    """Replay where parking keeps one event per key, the latest.
 
     A burst before the answer releases every parked event with the payload of
     the key's last one, and every miss sends its own request.
@@ -218,7 +218,7 @@ FROM d LEFT JOIN routed r USING (seq)
 
 
 def requests_latest_mode(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
-    """Requests the original sends: one per event that misses the cache on arrival."""
+    """Requests of one-slot parking: one per event that misses the cache on arrival."""
     run = Replay(spark, folder, "requests_latest_mode", cfg)
     missed = run.routed.where(F.col("route") != "hit")
     return missed.groupBy("address").agg(F.count(F.lit(1)).alias("requests"))

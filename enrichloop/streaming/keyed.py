@@ -1,4 +1,4 @@
-"""Continuous enrichment with one parked event per key, as the original topology behaves.
+"""Continuous enrichment with one parked event per key, held in keyed state.
 
 Events and lookup responses arrive on their own streams and meet in per-key
 state (``applyInPandasWithState``): the cached coordinates and the last

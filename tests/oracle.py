@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running a reference query on the same tables."""
+"""Compare a Spark result with DuckDB running a SQL statement of it on the same tables."""
 
 from __future__ import annotations
 
@@ -62,6 +62,6 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, columns: list[str]
 
 
 def check(spark_df, folder: str, sql: str) -> None:
-    """The Spark result equals the reference query's rows, as a multiset."""
+    """The Spark result equals the SQL statement's rows, as a multiset."""
     columns = spark_df.columns
     assert_same(spark_df.toPandas(), duck(folder, sql), columns)

@@ -13,7 +13,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_cache_jobs_match_reference(spark, data_dir, odd_dir, job, sql):
+def test_cache_jobs_match_sql(spark, data_dir, odd_dir, job, sql):
     for folder in (data_dir, odd_dir):
         check(job(spark, folder), folder, sql)
 

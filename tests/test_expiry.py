@@ -90,7 +90,7 @@ def test_requests_all_mode_matches_event_model(spark, name):
     assert any(n > 1 for _, _, n in got)
 
 
-def test_requests_all_mode_reference_sql(spark, data_dir):
+def test_requests_all_mode_sql(spark, data_dir):
     check(expiry.requests_all_mode(spark, data_dir), data_dir, expiry.REQUESTS_ALL_MODE_SQL)
 
 

@@ -7,7 +7,7 @@ from enrichloop.plans import json_lines as jobs
 from enrichloop.sources.json_lines import parse_event_lines
 
 
-def strict_reference(line: str):
+def strict_brute_force(line: str):
     """Brute force with Python's json module, held to the same strictness."""
     text = line.strip(" \t")
 
@@ -67,7 +67,7 @@ def test_validator_agrees_with_brute_force(spark):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(LINES)], "line_id long, line string")
     got = {r.line_id: (r.address, r.eventtype) if r.reason is None else None for r in parse_event_lines(df).collect()}
     for i, line in enumerate(LINES):
-        assert got[i] == strict_reference(line), repr(line)
+        assert got[i] == strict_brute_force(line), repr(line)
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -78,7 +78,7 @@ def test_ingest_matches_brute_force(spark, name):
     table = pq.read_table(f"{folder}/event_lines.parquet").to_pandas()
     want = {}
     for lid, line in zip(table.line_id, table.line):
-        ref = strict_reference(line)
+        ref = strict_brute_force(line)
         if ref is not None:
             want[lid] = ref
     got = {r.line_id: (r.address, r.eventtype) for r in jobs.ingest_json_events(spark, folder).collect()}
