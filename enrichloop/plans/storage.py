@@ -25,17 +25,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Version folders below ``root`` whose write committed, oldest first."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, for instance ``_SUCCESS`` once several writes are complete."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
+def committed_subfolders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of folders below ``root`` starting with ``prefix`` whose write committed."""
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
         return []
     names = []
     for status in fs.listStatus(jroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and exists(spark, f"{root}/{name}/_SUCCESS"):
+        if status.isDirectory() and name.startswith(prefix) and exists(spark, f"{root}/{name}/_SUCCESS"):
             names.append(name)
-    return [f"{root}/{n}" for n in sorted(names)]
+    return sorted(names)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Version folders below ``root`` whose write committed, oldest first."""
+    return [f"{root}/{n}" for n in committed_subfolders(spark, root, "v=")]
 
 
 def publish_snapshot(df: DataFrame, root: str) -> str:

@@ -17,12 +17,21 @@ Every output of batch ``b`` lives in its own ``batch_id=b`` folder and is
 overwritten when the batch is retried, and every read sees only batches < b,
 so a retry never sees its own partial writes: re-running a batch changes
 nothing. Redelivered events are dropped by the query's streaming
-de-duplication on ``seq``, whose state is checkpointed with the offsets.
+de-duplication on ``seq``, whose state is checkpointed with the offsets; with a
+``dedup_horizon`` the state keeps only seqs seen within that horizon of
+arrival time.
+
+State that batches read (cache, lookup history, open pending events) would
+otherwise grow with every batch. Every ``compact_every`` batches the loop
+writes a snapshot of it, ``snapshots/through=b``, derived only from batches
+<= b and therefore identical on a retry; later batches read the newest
+committed snapshot plus the deltas after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.operators.keyed import bounded_broadcast
-from enrichloop.plans.storage import exists
+from enrichloop.plans.storage import committed_subfolders, exists, touch
 
 OUTPUTS = ("quarantine", "enriched", "requests", "lookups", "cache", "pending", "released", "failures")
 
@@ -48,8 +57,10 @@ class EnrichmentLoop:
         resolver,
         cfg: EnrichConfig = DEFAULT,
         tap: BranchTap | None = None,
+        compact_every: int = 50,
     ) -> None:
         self.spark, self.root, self.resolver, self.cfg, self.tap = spark, root, resolver, cfg, tap
+        self.compact_every = compact_every
         seed_path = f"{root}/seed"
         if not exists(spark, f"{seed_path}/_SUCCESS"):
             seed.select("key", "lat", "lng").write.mode("overwrite").parquet(seed_path)
@@ -77,6 +88,54 @@ class EnrichmentLoop:
             df = df.where(F.col("batch_id") < before)
         return df if keep_batch else df.drop("batch_id")
 
+    # -- state as batch b sees it -------------------------------------------
+    def _snapshot_before(self, b: int) -> int | None:
+        done = [int(n.split("=", 1)[1]) for n in committed_subfolders(self.spark, f"{self.root}/snapshots", "through=")]
+        done = [s for s in done if s < b]
+        return max(done) if done else None
+
+    def _since(self, name: str, snap: int | None, b: int, schema: str, keep_batch: bool = False) -> DataFrame:
+        df = self.table(name, b, schema, keep_batch=True)
+        if snap is not None:
+            df = df.where(F.col("batch_id") > snap)
+        return df if keep_batch else df.drop("batch_id")
+
+    def _snap(self, snap: int | None, name: str, schema: str) -> DataFrame:
+        if snap is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self.root}/snapshots/through={snap}/{name}")
+
+    def cache_before(self, b: int) -> DataFrame:
+        """Looked-up cache entries (seed excluded) written by batches < b."""
+        snap, schema = self._snapshot_before(b), "key string, lat double, lng double"
+        return self._snap(snap, "cache", schema).unionByName(self._since("cache", snap, b, schema))
+
+    def last_lookups_before(self, b: int) -> DataFrame:
+        """Per key, the status of its most recent lookup in batches < b."""
+        snap = self._snapshot_before(b)
+        schema = "key string, lat double, lng double, status string, error string"
+        recent = self._since("lookups", snap, b, schema, keep_batch=True).select("key", "status", "batch_id")
+        both = self._snap(snap, "lookups", "key string, status string, batch_id int").unionByName(recent)
+        return both.groupBy("key").agg(F.max_by("status", "batch_id").alias("last_status"))
+
+    def pending_before(self, b: int) -> DataFrame:
+        """Parked events still open after batches < b."""
+        snap = self._snapshot_before(b)
+        schema = "seq long, ts timestamp, address string, eventtype string"
+        parked = self._snap(snap, "pending", schema).unionByName(self._since("pending", snap, b, schema))
+        return parked.join(self._since("released", snap, b, "seq long"), "seq", "left_anti")
+
+    def _compact(self, b: int) -> None:
+        """Fold batches <= b into ``snapshots/through=b``."""
+        target = f"{self.root}/snapshots/through={b}"
+        if exists(self.spark, f"{target}/_SUCCESS"):
+            return
+        self.cache_before(b + 1).write.mode("overwrite").parquet(f"{target}/cache")
+        last = self.last_lookups_before(b + 1).select("key", F.col("last_status").alias("status"), F.lit(b).alias("batch_id"))
+        last.write.mode("overwrite").parquet(f"{target}/lookups")
+        self.pending_before(b + 1).write.mode("overwrite").parquet(f"{target}/pending")
+        touch(self.spark, f"{target}/_SUCCESS")
+
     # -- one micro-batch ---------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -92,7 +151,7 @@ class EnrichmentLoop:
         self._write(batch.where(~valid).withColumn("reason", reason), "quarantine", b)
         events = batch.where(valid).select("seq", "ts", "address", "eventtype")
 
-        cache = self.seed.unionByName(self.table("cache", b, "key string, lat double, lng double"))
+        cache = self.seed.unionByName(self.cache_before(b))
         cache = cache.select(F.col("key").alias("address"), "lat", "lng", F.lit(True).alias("_cached"))
         probed = events.join(bounded_broadcast(cache, self.cfg.broadcast_max_rows), "address", "left").persist()
         hits = probed.where(F.col("_cached").isNotNull()).select(
@@ -100,10 +159,7 @@ class EnrichmentLoop:
         )
         missed = probed.where(F.col("_cached").isNull()).select("seq", "ts", "address", "eventtype")
 
-        history = self.table(
-            "lookups", b, "key string, lat double, lng double, status string, error string", keep_batch=True
-        )
-        last = history.groupBy("key").agg(F.max_by("status", "batch_id").alias("last_status"))
+        last = self.last_lookups_before(b)
         keys = missed.select(F.col("address").alias("key")).distinct().join(last, "key", "left")
         ask = keys.where(F.col("last_status").isNull() | (F.col("last_status") == "error")).select("key")
         if not exists(spark, f"{self.path('lookups', b)}/_SUCCESS"):
@@ -112,9 +168,7 @@ class EnrichmentLoop:
         answers = spark.read.parquet(self.path("lookups", b))
         self._write(answers.select(F.col("key").alias("address")), "requests", b)
 
-        parked_before = self.table("pending", b, "seq long, ts timestamp, address string, eventtype string").join(
-            self.table("released", b, "seq long"), "seq", "left_anti"
-        )
+        parked_before = self.pending_before(b)
         waiting = parked_before.unionByName(missed)
         ok = answers.where(F.col("status") == "ok").select(F.col("key").alias("address"), "lat", "lng")
         released = waiting.join(ok, "address").persist()
@@ -130,10 +184,19 @@ class EnrichmentLoop:
         self._write(answers.where(F.col("status") != "ok"), "failures", b)
         released.unpersist()
         probed.unpersist()
+        if self.compact_every and (b + 1) % self.compact_every == 0:
+            self._compact(b)
 
     # -- running -----------------------------------------------------------
-    def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        deduped = events.dropDuplicates(["seq"])
+    def start(
+        self, events: DataFrame, checkpoint: str, available_now: bool = True, dedup_horizon: timedelta | None = None
+    ) -> StreamingQuery:
+        """Start the query. ``dedup_horizon`` bounds the de-duplication state by arrival time."""
+        if dedup_horizon is None:
+            deduped = events.dropDuplicates(["seq"])
+        else:
+            seconds = int(dedup_horizon.total_seconds())
+            deduped = events.withWatermark("ingest_ts", f"{seconds} seconds").dropDuplicatesWithinWatermark(["seq"])
         writer = deduped.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
@@ -151,3 +214,4 @@ class EnrichmentLoop:
     def pending_state(self) -> DataFrame:
         parked = self.table("pending", schema="seq long, ts timestamp, address string, eventtype string")
         return parked.join(self.table("released", schema="seq long"), "seq", "left_anti")
+

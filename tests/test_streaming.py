@@ -134,3 +134,34 @@ def test_lookup_worker_brute_force(spark, odd_dir):
         for r in jobs.lookup_worker(spark, odd_dir).collect()
     }
     assert got == want
+
+
+def test_compacted_state_gives_the_same_result(spark, odd_dir):
+    from enrichloop.plans.common import resolver, seed
+    from enrichloop.streaming.loop import EnrichmentLoop
+    from enrichloop.streaming.sources import event_stream
+
+    root = run_dir(spark, "test_compaction")
+    log = write_log_segments(read_table(spark, odd_dir, "geo_events"), f"{root}/log", "seq", 6)
+    loop = EnrichmentLoop(spark, f"{root}/out", seed(spark, odd_dir), resolver(spark, odd_dir), compact_every=2)
+    loop.start(event_stream(spark, log, 1), f"{root}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{root}/out/snapshots/through=1/pending").count() >= 0
+    check(loop.enriched().select("seq", "address", "eventtype", "lat", "lng"), odd_dir, jobs.ENRICH_STREAM_SQL)
+    from tests.oracle import duck
+
+    want = duck(odd_dir, jobs.STREAM_PENDING_STATE_SQL)
+    assert loop.pending_before(10_000).count() == len(want)
+
+
+def test_bounded_dedup_horizon(spark, odd_dir):
+    from datetime import timedelta
+
+    from enrichloop.plans.common import resolver, seed
+    from enrichloop.streaming.loop import EnrichmentLoop
+    from enrichloop.streaming.sources import event_stream
+
+    root = run_dir(spark, "test_horizon")
+    loop = EnrichmentLoop(spark, f"{root}/out", seed(spark, odd_dir), resolver(spark, odd_dir))
+    events = event_stream(spark, f"{odd_dir}/geo_events.parquet")
+    loop.start(events, f"{root}/checkpoint", dedup_horizon=timedelta(days=30)).awaitTermination()
+    check(loop.enriched().select("seq", "address", "eventtype", "lat", "lng"), odd_dir, jobs.ENRICH_STREAM_SQL)
