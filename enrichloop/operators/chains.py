@@ -16,8 +16,6 @@ frontier is written out, which cuts the lineage between rounds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from enrichloop.plans import events as jobs
 from tests.oracle import check, duck
