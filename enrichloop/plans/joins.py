@@ -144,3 +144,26 @@ MISS_KEYS_DISTINCT_SQL = SEED_PROBE_SQL + """
 SELECT e.address, count(*) AS events, min(e.ts) AS first_ts
 FROM events e ANTI JOIN seed s ON s.key = e.address GROUP BY e.address
 """
+
+
+def cache_age_at_hit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, how old the cache entry was when it served an event, in hours.
+
+    Each event meets the cache as it stood at its own time (the as-of join);
+    an event that finds a live entry is a hit, and its age is the time since
+    that entry was written. The quantiles come from a fixed-size sketch per day
+    and guide the choice of a cache time to live.
+    """
+    from enrichloop.functions.time import to_micros, utc_day
+
+    joined = asof_writes(events(spark, folder), changelog(spark, folder))
+    hits = joined.where(F.col("hit").isNotNull() & ~F.col("hit.deleted"))
+    age = (to_micros("ts") - to_micros(F.col("hit.ts"))).cast("double") / F.lit(3_600_000_000.0)
+    daily = hits.groupBy(utc_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.percentile_approx(age, [0.5, 0.9], 10_000).alias("q"),
+        F.max(age).alias("max_age_hours"),
+    )
+    return daily.select(
+        "day", "hits", F.col("q")[0].alias("p50_age_hours"), F.col("q")[1].alias("p90_age_hours"), "max_age_hours"
+    )

@@ -60,3 +60,24 @@ def test_asof_bucket_width_does_not_change_result(spark):
         for r in asof_writes(evs, cl, width).collect():
             got[r.seq] = None if r.hit is None else (r.hit.seq, r.hit.lat)
         assert got == expect, width
+
+
+def test_cache_age_at_hit_against_exact(spark, odd_dir):
+    from tests.oracle import duck
+
+    exact = duck(
+        odd_dir,
+        jobs.TABLE_JOIN_ASOF_SQL.replace(
+            "SELECT e.seq, e.address, e.eventtype,",
+            "SELECT (e.ts AT TIME ZONE 'UTC')::DATE AS day, (epoch_us(e.ts) - epoch_us(w.ts)) / 3.6e9 AS age, NOT w.deleted AS live, e.seq, e.address, e.eventtype,",
+        ),
+    )
+    exact = exact[exact.live.fillna(False).astype(bool)]
+    got = {str(r.day): r for r in jobs.cache_age_at_hit(spark, odd_dir).collect()}
+    for day, ages in exact.groupby(exact.day.astype(str).str[:10])["age"]:
+        r = got[day]
+        assert r.hits == len(ages)
+        assert abs(r.max_age_hours - ages.max()) < 1e-6
+        srt = ages.sort_values().tolist()
+        rank = sum(1 for a in srt if a <= r.p50_age_hours + 1e-9)
+        assert abs(rank - 0.5 * len(srt)) <= 0.01 * len(srt) + 1
