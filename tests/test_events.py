@@ -71,3 +71,14 @@ def test_normal_form_is_idempotent(spark):
     assert once.collect() == twice.collect()
     got = [r["n"] for r in once.collect()]
     assert got == ["haupt straße 1, berlin", "hauptstrasse 1", "a b", "x y z", ""]
+
+
+def test_field_readers(spark):
+    from enrichloop.functions import field_as_double, field_as_string
+
+    # Made-up loosely typed values: numbers as text, text that is not a number, nulls.
+    df = spark.createDataFrame([("53.5", 1), ("abc", 2), (None, None), (" 10 ", 3)], "t string, n int")
+    got = [(r.s, r.d, r.ns) for r in df.select(
+        field_as_string("n").alias("ns"), field_as_string("t").alias("s"), field_as_double("t").alias("d")
+    ).collect()]
+    assert got == [("53.5", 53.5, "1"), ("abc", None, "2"), (None, None, None), (" 10 ", 10.0, "3")]
