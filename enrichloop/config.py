@@ -34,6 +34,9 @@ class EnrichConfig:
         are shuffled on the key.
     hot_key_share: a key holding more than this share of the events is
         handled apart from the rest in per-key scans.
+    state_partitions: partitions of streaming state (de-duplication, keyed
+        state); None means the cluster's default parallelism. Fixed for the
+        life of a checkpoint.
     """
 
     seed_cutoff: datetime = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -43,6 +46,7 @@ class EnrichConfig:
     pending_max_wait: timedelta = timedelta(hours=48)
     broadcast_max_rows: int = 2_000_000
     hot_key_share: float = 0.01
+    state_partitions: int | None = None
 
     @property
     def seed_cutoff_us(self) -> int:

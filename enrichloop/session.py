@@ -8,6 +8,8 @@ invented here, so outputs survive the loss of any executor or host.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,21 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+@contextmanager
+def stream_state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start a streaming query with a chosen number of state partitions.
+
+    A streaming query copies the session's settings when it starts and keeps
+    its state partitioning for the life of its checkpoint; the session's own
+    setting is restored as soon as the query has started.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, before)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.operators.keyed import bounded_broadcast
 from enrichloop.plans.common import EVENTS_CTE, REPLIES_CTE, ROUTED_CTE, SEED_CTE, resolver, seed, with_ctes
-from enrichloop.session import run_dir
+from enrichloop.session import run_dir, stream_state_partitions
 from enrichloop.sources.records import decode_log, key_text
 from enrichloop.sources.tables import read_table_stream, table_path
 from enrichloop.streaming.keyed import keyed_latest
@@ -73,10 +73,11 @@ def stream_fan_out(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT
             probed.unpersist()
 
     events = event_stream(spark, table_path(folder, "geo_events")).dropDuplicates(["seq"])
-    query = (
-        events.writeStream.foreachBatch(fan_out).option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
+    with stream_state_partitions(spark, cfg.state_partitions):
+        query = (
+            events.writeStream.foreachBatch(fan_out).option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True).start()
+        )
     query.awaitTermination()
     branches = [spark.read.parquet(f"{root}/{b}").select("seq", "branch", "address") for b in ("output", "pending", "request")]
     return branches[0].unionByName(branches[1]).unionByName(branches[2])
@@ -98,10 +99,11 @@ def stream_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.select("key", "w.*").write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
 
-    query = (
-        winners.writeStream.outputMode("update").foreachBatch(upsert)
-        .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-    )
+    with stream_state_partitions(spark):
+        query = (
+            winners.writeStream.outputMode("update").foreachBatch(upsert)
+            .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+        )
     query.awaitTermination()
     updates = spark.read.parquet(f"{root}/updates")
     latest = updates.groupBy("key").agg(
@@ -118,10 +120,11 @@ def enrich_stream_keyed_latest(spark: SparkSession, folder: str, cfg: EnrichConf
     events = event_stream(spark, table_path(folder, "geo_events")).dropDuplicates(["seq"])
     responses = read_table_stream(spark, table_path(folder, "geo_responses"), "geo_responses").dropDuplicates(["seq"])
     out = keyed_latest(events, responses, spark.read.parquet(f"{root}/seed"))
-    query = (
-        out.writeStream.format("parquet").option("path", f"{root}/output")
-        .option("checkpointLocation", f"{root}/checkpoint").outputMode("append").trigger(availableNow=True).start()
-    )
+    with stream_state_partitions(spark, cfg.state_partitions):
+        query = (
+            out.writeStream.format("parquet").option("path", f"{root}/output")
+            .option("checkpointLocation", f"{root}/checkpoint").outputMode("append").trigger(availableNow=True).start()
+        )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/output")
 
@@ -158,10 +161,11 @@ def lookup_worker(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT)
         finally:
             decoded.unpersist()
 
-    query = (
-        requests.writeStream.foreachBatch(serve).option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
+    with stream_state_partitions(spark, cfg.state_partitions):
+        query = (
+            requests.writeStream.foreachBatch(serve).option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True).start()
+        )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/responses").drop("batch_id")
 

@@ -40,6 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.operators.keyed import bounded_broadcast
 from enrichloop.plans.storage import committed_subfolders, exists, touch
+from enrichloop.session import stream_state_partitions
 
 OUTPUTS = ("quarantine", "enriched", "requests", "lookups", "cache", "pending", "released", "failures")
 
@@ -199,7 +200,8 @@ class EnrichmentLoop:
             deduped = events.withWatermark("ingest_ts", f"{seconds} seconds").dropDuplicatesWithinWatermark(["seq"])
         writer = deduped.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+        with stream_state_partitions(self.spark, self.cfg.state_partitions):
+            return writer.start()
 
     def enriched(self) -> DataFrame:
         return self.table("enriched", schema="seq long, address string, eventtype string, lat double, lng double, source string")
