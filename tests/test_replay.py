@@ -68,3 +68,33 @@ def test_enrich_batch_counts_and_writes(spark, data_dir):
     facts = spark.read.parquet(f"{facts_dir}/key_facts")
     assert facts.where("not seeded").count() == seeded
     assert spark.read.parquet(f"{facts_dir}/cache_delta").count() == facts.where("not seeded and status = 'ok'").count()
+
+
+def test_batch_function_resolver_one_call_per_key_and_failures_as_rows(spark):
+    import pandas as pd
+
+    from enrichloop.operators.lookup import BatchFunctionResolver
+
+    # A made-up lookup service: knows two places, fails on one query, misses the rest.
+    def service(queries: pd.Series) -> pd.DataFrame:
+        rows = []
+        for q in queries:
+            if q == "A,Germany":
+                rows.append((53.5, 10.0, "ok", None))
+            elif q == "B,Germany":
+                rows.append((48.125, 11.5, "ok", None))
+            elif q == "down,Germany":
+                rows.append((None, None, "error", "rate_limited"))
+            else:
+                rows.append((None, None, "not_found", None))
+        return pd.DataFrame(rows, columns=["lat", "lng", "status", "error"])
+
+    keys = spark.createDataFrame([("A",), ("B",), ("down",), ("nowhere",), ("",)], "key string")
+    got = {r.key: (r.lat, r.lng, r.status, r.error) for r in BatchFunctionResolver(service, 3).resolve(keys).collect()}
+    assert got == {
+        "A": (53.5, 10.0, "ok", None),
+        "B": (48.125, 11.5, "ok", None),
+        "down": (None, None, "error", "rate_limited"),
+        "nowhere": (None, None, "not_found", None),
+        "": (None, None, "not_found", None),
+    }
