@@ -164,3 +164,21 @@ def test_bounded_dedup_horizon(spark, odd_dir):
     events = event_stream(spark, f"{odd_dir}/geo_events.parquet")
     loop.start(events, f"{root}/checkpoint", dedup_horizon=timedelta(days=30)).awaitTermination()
     check(loop.enriched().select("seq", "address", "eventtype", "lat", "lng"), odd_dir, jobs.ENRICH_STREAM_SQL)
+
+
+def test_keyed_repeated_response_emits_parked_event_again(spark, tmp_path):
+    got = _keyed(spark, tmp_path, [E(1, 0, "A", "fire")], [R(1, 5, "A"), R(2, 30, "A")])
+    assert [g for g in got if g[0] == "released"] == [
+        ("released", 1, "A", "fire", 53.5, 10.0),
+        ("released", 1, "A", "fire", 53.5, 10.0),
+    ]
+
+
+def test_keyed_seeded_key_is_hit_without_request(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    seed_write = (
+        "A", 53.5, 10.0, False, datetime(2026, 2, 1, tzinfo=timezone.utc), 1,
+    )
+    _write_tables(spark, folder, [E(1, 0, "A", "fire"), E(2, 1, "B", "storm")], [], [seed_write])
+    rows = sorted((r.kind, r.seq) for r in jobs.enrich_stream_keyed_latest(spark, folder).collect())
+    assert rows == [("hit", 1), ("request", 2)]
