@@ -98,3 +98,21 @@ def test_batch_function_resolver_one_call_per_key_and_failures_as_rows(spark):
         "nowhere": (None, None, "not_found", None),
         "": (None, None, "not_found", None),
     }
+
+
+def test_sink_by_day_rerun_is_idempotent_and_replaces_only_written_days(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from enrichloop.plans.storage import write_partitions
+
+    table = str(tmp_path / "by_day")
+    first = sorted(map(tuple, replay.sink_enriched_by_day(spark, odd_dir, table=table).collect()))
+    second = sorted(map(tuple, replay.sink_enriched_by_day(spark, odd_dir, table=table).collect()))
+    assert first == second
+    days = sorted({r[0] for r in first})
+    current = spark.read.parquet(table)
+    one_day = spark.createDataFrame(current.where(F.col("day") == days[0]).limit(1).collect(), current.schema)
+    write_partitions(one_day, table, ["day"])
+    after = spark.read.parquet(table)
+    assert after.where(F.col("day") == days[0]).count() == 1
+    assert after.where(F.col("day") != days[0]).count() == sum(1 for r in first if r[0] != days[0])
