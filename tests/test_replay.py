@@ -116,3 +116,15 @@ def test_sink_by_day_rerun_is_idempotent_and_replaces_only_written_days(spark, o
     after = spark.read.parquet(table)
     assert after.where(F.col("day") == days[0]).count() == 1
     assert after.where(F.col("day") != days[0]).count() == sum(1 for r in first if r[0] != days[0])
+
+
+def test_pending_expiry_moves_events_out_of_pending(spark, odd_dir):
+    expired = replay.pending_expiry(spark, odd_dir)
+    run = expired.inputFiles()[0].split("/expired/")[0]
+    pending = spark.read.parquet(f"{run}/pending")
+    expired_seqs = {r.seq for r in expired.select("seq").collect()}
+    pending_seqs = {r.seq for r in pending.select("seq").collect()}
+    assert not expired_seqs & pending_seqs
+    parked = duck(odd_dir, replay.ROUTED_SQL + "SELECT seq FROM routed WHERE route = 'unresolved'")
+    assert expired_seqs | pending_seqs == set(parked["seq"])
+    assert expired_seqs and pending_seqs
