@@ -82,3 +82,16 @@ def test_field_readers(spark):
         field_as_string("n").alias("ns"), field_as_string("t").alias("s"), field_as_double("t").alias("d")
     ).collect()]
     assert got == [("53.5", 53.5, "1"), ("abc", None, "2"), (None, None, None), (" 10 ", 10.0, "3")]
+
+
+def test_conform_quarantines_each_violating_seq_once(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "conform")
+    jobs.conform_event_schema(spark, odd_dir, out).count()
+    got = sorted((r.seq, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    want = duck(
+        odd_dir,
+        "SELECT DISTINCT seq, CASE WHEN address IS NULL THEN 'address_null' ELSE 'eventtype_null' END AS reason "
+        "FROM geo_events WHERE address IS NULL OR eventtype IS NULL",
+    )
+    assert got == sorted(zip(want["seq"], want["reason"]))
+    assert len({s for s, _ in got}) == len(got)
