@@ -128,3 +128,21 @@ def test_pending_expiry_moves_events_out_of_pending(spark, odd_dir):
     parked = duck(odd_dir, replay.ROUTED_SQL + "SELECT seq FROM routed WHERE route = 'unresolved'")
     assert expired_seqs | pending_seqs == set(parked["seq"])
     assert expired_seqs and pending_seqs
+
+
+def test_pending_age_quantiles_empty_when_nothing_is_parked(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    from enrichloop.schemas import TABLES
+
+    t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    folder = str(tmp_path / "tables")
+    # Made-up tables in which every key resolves, so nothing stays parked.
+    events = [(i, t0 + timedelta(hours=i), t0 + timedelta(hours=i), k, "fire") for i, k in enumerate(["A", "B", "A"])]
+    found = [{"label": "x", "kind": "x", "geometry": {"location": {"lat": 1.0, "lng": 2.0}}}]
+    replies = [("A,Germany", "ok", found, t0), ("B,Germany", "ok", found, t0)]
+    spark.createDataFrame(events, TABLES["geo_events"]).write.parquet(f"{folder}/geo_events.parquet")
+    spark.createDataFrame([], TABLES["cache_changelog"]).write.parquet(f"{folder}/cache_changelog.parquet")
+    spark.createDataFrame(replies, TABLES["geocoder_replies"]).write.parquet(f"{folder}/geocoder_replies.parquet")
+    assert replay.approx_pending_age_quantiles(spark, folder).collect() == []
+    assert replay.enrich_replay_all(spark, folder).count() == 3
