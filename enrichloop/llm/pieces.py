@@ -141,6 +141,6 @@ def decode_documents(encoded: DataFrame, ids: str = "piece_ids", text: str = "te
 
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else codec(path).decode(r.tolist()) for r in rows], dtype=object)
+        return pd.Series([None if r is None else codec(path).decode(r) for r in rows], dtype=object)
 
     return encoded.withColumn(text, decoded(ids))
