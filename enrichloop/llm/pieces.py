@@ -10,12 +10,12 @@ apart; that leaves the segmentation that the merges give.
 
 from __future__ import annotations
 
-import itertools
 import os
 import re
+from collections import deque
+from collections.abc import Iterable
 from functools import lru_cache
 
-import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +26,43 @@ from enrichloop.session import ship_package
 SPACE = "▁"
 #: Text up to the next space; pieces hold spaces only in front, so none crosses such a border.
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_SEGMENTS, CACHED_PAIRS = 1 << 19, 1 << 18
+CACHED_SEGMENTS, CACHED_PAIRS = 1 << 18, 1 << 18
 BPE = 2
 
 
+class Automaton:
+    """An Aho-Corasick automaton; ``ends[state]`` lists what ends there, longest first.
+
+    The lists are those that following the output links gives.
+    """
+
+    def __init__(self, words: Iterable[str]):
+        self.moves: list[dict[str, int]] = [{}]
+        self.ends: list[tuple[str, ...]] = [()]
+        for word in words:
+            state = 0
+            for c in word:
+                if c not in self.moves[state]:
+                    self.moves[state][c] = len(self.moves)
+                    self.moves.append({})
+                    self.ends.append(())
+                state = self.moves[state][c]
+            self.ends[state] = (word,)
+        self.fail = [0] * len(self.moves)
+        queue = deque(self.moves[0].values())
+        while queue:
+            state = queue.popleft()
+            for c, below in self.moves[state].items():
+                self.fail[below] = self.step(self.fail[state], c)
+                queue.append(below)
+            self.ends[state] += self.ends[self.fail[state]]
+
+    def step(self, state: int, c: str) -> int:
+        while state and c not in self.moves[state]:
+            state = self.fail[state]
+        return self.moves[state].get(c, 0)
+
+
 class PieceCodec:
     """Encodes and decodes with one model file, which must not normalise characters."""
 
@@ -47,13 +80,13 @@ class PieceCodec:
         if any(SPACE in p.lstrip(SPACE) for p in self.scores):
             raise ValueError("models with spaces inside pieces are not supported")
         self.bytes = [i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE]
-        self.byte_of = {i: n for n, i in enumerate(self.bytes)}
+        self.raw = [p.encode() for p in self.pieces]
+        for n, i in enumerate(self.bytes):
+            self.raw[i] = bytes([n])
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == kinds.UNKNOWN)
         self.lowest = min(self.scores.values()) - 10.0
-        self.automaton = ahocorasick.Automaton()
-        for piece in self.scores:
-            self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
+        self.automaton = Automaton(self.scores)
+        self.inside = frozenset(p[i : i + 2] for p in self.scores for i in range(len(p) - 1))
         self.apart = lru_cache(CACHED_PAIRS)(self._apart)
         self.segment = lru_cache(CACHED_SEGMENTS)(self._segment)
 
@@ -72,16 +105,27 @@ class PieceCodec:
 
     def _segment(self, text: str) -> tuple[int, ...]:
         """Ids of the best segmentation of one segment."""
-        low = float("-inf")
-        score, last, done = [0.0] + [low] * len(text), [""] * (len(text) + 1), 0
-        for at, piece in itertools.chain(self.automaton.iter(text), [(len(text), "")]):
-            while done < at:  # characters at which no piece ends
-                done += 1
-                if score[done] == low:
-                    score[done], last[done] = score[done - 1] + self.lowest, text[done - 1]
-            start, value = at + 1 - len(piece), self.scores.get(piece, low)
-            if piece and score[start] + value > score[at + 1] and (not self.merges or not start or self.apart(last[start], piece)):
-                score[at + 1], last[at + 1] = score[start] + value, piece
+        inside = self.inside
+        borders = [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in inside]
+        if borders:  # which no piece crosses
+            return tuple(i for lo, hi in zip([0, *borders], [*borders, len(text)]) for i in self.segment(text[lo:hi]))
+        low, state = float("-inf"), 0
+        score, last = [0.0], [""]
+        moves, ends, step, scores, merges, apart = self.automaton.moves, self.automaton.ends, self.automaton.step, self.scores, self.merges, self.apart
+        for end, c in enumerate(text, 1):
+            state = moves[state].get(c) or step(state, c)
+            best, chosen = low, ""
+            for piece in ends[state]:
+                start = end - len(piece)
+                value = score[start] + scores[piece]
+                if value > best and (not merges or not start or apart(last[start], piece)):
+                    best, chosen = value, piece
+                    if merges:  # no other piece fits
+                        break
+            if not chosen:  # a character without a piece
+                best, chosen = score[-1] + self.lowest, c
+            score.append(best)
+            last.append(chosen)
         ids: list[int] = []
         end = len(text)
         while end:
@@ -102,7 +146,7 @@ class PieceCodec:
 
     def decode(self, ids) -> str:
         """The text of the ids; exact for texts without the character that stands for spaces."""
-        raw = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].encode() for i in ids)
+        raw = b"".join(map(self.raw.__getitem__, ids))
         text = raw.decode("utf-8", "replace")
         return text.removeprefix(self.prefix).replace(SPACE, " ")
 
@@ -118,20 +162,23 @@ def default_file() -> str:
 
 
 def encode_documents(documents: DataFrame, text: str = "text", model_file: str | None = None) -> DataFrame:
-    """Add ``piece_ids`` (array<int>) to every row; a null or empty text has no ids.
+    """Add ``piece_ids`` (array<int>) and ``exact``, whether decoding them gives the text back.
 
     Characters outside the vocabulary become bytes, or the unknown piece where the
-    vocabulary has no bytes. All input columns are kept; one named ``piece_ids`` is
-    replaced.
+    vocabulary has no bytes. A null or empty text has no ids and counts as exact. All
+    input columns are kept; those named like the new ones are replaced.
     """
     ship_package(documents.sparkSession)
     path = model_file or default_file()
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([codec(path).encode(t) for t in texts], dtype=object)
+    @F.pandas_udf("piece_ids array<int>, exact boolean")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        ids = [codec(path).encode(t) for t in texts]
+        exact = [codec(path).decode(i) == (t or "") for i, t in zip(ids, texts)]
+        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
 
-    return documents.withColumn("piece_ids", encoded(text))
+    found = documents.withColumn("_encoded", encoded(text))
+    return found.withColumns({"piece_ids": F.col("_encoded.piece_ids"), "exact": F.col("_encoded.exact")}).drop("_encoded")
 
 
 def decode_documents(encoded: DataFrame, ids: str = "piece_ids", text: str = "text", model_file: str | None = None) -> DataFrame:

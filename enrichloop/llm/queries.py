@@ -30,9 +30,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
-    encoded = pieces.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"))
-    decoded = pieces.decode_documents(encoded.withColumn("original", F.coalesce("text", F.lit(""))))
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), (F.col("text") == F.col("original")).alias("exact"))
+    encoded = pieces.encode_documents(_table(spark, folder, "documents"))
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "exact")
 
 
 def cyclic_weights(documents: DataFrame) -> DataFrame:
