@@ -29,11 +29,6 @@ class EnrichConfig:
     country_suffix: appended to an address to form the lookup query.
     cache_ttl: how long a filled cache entry serves (expiry jobs only).
     pending_max_wait: how long an event may stay parked before it expires.
-    broadcast_max_rows: a key-level table is copied to every worker only when
-        a count proves it holds at most this many rows; otherwise both sides
-        are shuffled on the key.
-    hot_key_share: a key holding more than this share of the events is
-        handled apart from the rest in per-key scans.
     state_partitions: partitions of streaming state (de-duplication, keyed
         state); None means the cluster's default parallelism. Fixed for the
         life of a checkpoint.
@@ -44,8 +39,6 @@ class EnrichConfig:
     country_suffix: str = ",Germany"
     cache_ttl: timedelta = timedelta(days=7)
     pending_max_wait: timedelta = timedelta(hours=48)
-    broadcast_max_rows: int = 2_000_000
-    hot_key_share: float = 0.01
     state_partitions: int | None = None
 
     @property

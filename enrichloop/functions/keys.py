@@ -23,4 +23,5 @@ def normalize_key(address: Column | str) -> Column:
     """
     col = F.col(address) if isinstance(address, str) else address
     collapsed = F.regexp_replace(col, ASCII_WHITESPACE_RUN, " ")
-    return F.lower(F.btrim(collapsed, F.lit(" ")))
+    # The two letters whose full lower-case form depends on context or is longer than one.
+    return F.lower(F.translate(F.btrim(collapsed, F.lit(" ")), "\u03a3\u0130", "\u03c3i"))

@@ -1,9 +1,10 @@
 """Joins of a large keyed table to a key-level table.
 
-The key-level side (one row per key) is copied to every worker only when a
-count proves it holds at most ``max_rows`` rows. Above that bound both sides
-are shuffled on the key, and adaptive execution splits a skewed partition of
-the large side, so a hot key is spread over several tasks.
+The key-level side (one row per key) is written once and read back. Spark then
+knows its size in bytes and copies it to every worker only below its own limit;
+above that both sides are plain shuffles, of which adaptive execution splits a hot
+key's partition. Nothing upstream of the key table, paid lookups least of all,
+runs a second time.
 """
 
 from __future__ import annotations
@@ -11,32 +12,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from enrichloop.config import DEFAULT
-
-
-def bounded_broadcast(
-    table: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows, known_rows: int | None = None
-) -> DataFrame:
-    """``table`` with a broadcast hint when a count proves it small, else unchanged.
-
-    ``known_rows`` is a count already observed (for instance while the table
-    was written), which saves counting again.
-    """
-    rows = known_rows if known_rows is not None else table.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(table)
-    return table
-
-
-def join_to_keys(
-    big: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "left",
-    max_rows: int = DEFAULT.broadcast_max_rows,
-    known_rows: int | None = None,
-) -> DataFrame:
-    """Join ``big`` to a key-level ``table``; broadcast only behind a size check."""
-    return big.join(bounded_broadcast(table, max_rows, known_rows), on, how)
+
+from enrichloop.session import run_dir
+
+
+def stored_keys(table: DataFrame) -> DataFrame:
+    """``table``, written to the shared folder and read back."""
+    path = run_dir(table.sparkSession, "keys")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def join_to_keys(big: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
+    """Join ``big`` to a key-level ``table`` that is still to be computed."""
+    return big.join(stored_keys(table), on, how)

@@ -7,8 +7,7 @@ other lookups.
 
 ``ReplyTableResolver`` answers from a table of recorded service replies with
 a join. ``BatchFunctionResolver`` calls a user function on Arrow batches of
-keys, one client per partition, so the number of partitions bounds how many
-calls run at once. Both de-duplicate nothing themselves: callers pass
+keys, so the number of partitions bounds how many calls run at once. Both de-duplicate nothing themselves: callers pass
 distinct keys, so every paid lookup happens once per key.
 """
 
@@ -122,7 +121,10 @@ class BatchFunctionResolver:
             for batch in batches:
                 if batch.empty:
                     continue
-                answer = fn(batch["key"] + suffix).reset_index(drop=True)
+                try:
+                    answer = fn(batch["key"] + suffix).reset_index(drop=True)
+                except Exception as failure:  # any fault of the service is an answer about these keys
+                    answer = pd.DataFrame({"lat": None, "lng": None, "status": "error", "error": repr(failure)}, index=range(len(batch)))
                 yield pd.DataFrame(
                     {
                         "key": batch["key"].reset_index(drop=True),
@@ -130,9 +132,10 @@ class BatchFunctionResolver:
                         "lng": answer["lng"],
                         "status": answer["status"],
                         "error": answer["error"],
+                        "reply_status": answer["error"].where(answer["status"] == "error", answer["status"]),
                     }
                 )
 
         ship_package(keys.sparkSession)
         asked = keys.select(F.col(key_col).alias("key")).repartition(self.concurrency)
-        return asked.mapInPandas(call, LOOKUP_RESULT)
+        return asked.mapInPandas(call, f"{LOOKUP_RESULT}, reply_status string")

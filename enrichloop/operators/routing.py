@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.functions.time import to_micros
-from enrichloop.operators.keyed import join_to_keys
 
 
 def event_keys(events: DataFrame) -> DataFrame:
@@ -76,15 +75,13 @@ def route_column(cfg: EnrichConfig = DEFAULT):
     )
 
 
-def route_events(
-    events: DataFrame, facts: DataFrame, cfg: EnrichConfig = DEFAULT, facts_rows: int | None = None
-) -> DataFrame:
+def route_events(events: DataFrame, facts: DataFrame, cfg: EnrichConfig = DEFAULT) -> DataFrame:
     """Every event with its route and the coordinates it is served with.
 
     Columns: seq, ts, address, eventtype, route, lat, lng, seeded, t0, status,
     reply_status. Unresolved events carry null coordinates.
     """
-    joined = join_to_keys(events, facts, "address", "inner", cfg.broadcast_max_rows, facts_rows)
+    joined = events.join(facts, "address", "inner")
     return joined.select(
         "seq",
         "ts",

@@ -32,9 +32,7 @@ def requests_all_mode(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFA
     facts.write.mode("overwrite").parquet(f"{out}/key_facts")
     facts = spark.read.parquet(f"{out}/key_facts").where(~F.col("seeded"))
     failing = facts.where(F.col("status") == "error").select(F.col("address").alias("key"))
-    candidates = join_to_keys(
-        evs.select(F.col("address").alias("key"), to_micros("ts").alias("at_us")), failing, "key", "left_semi"
-    )
+    candidates = evs.select(F.col("address").alias("key"), to_micros("ts").alias("at_us")).join(failing, "key", "left_semi")
     retried = gap_chains(spark, candidates, cfg.latency_us, f"{out}/chains").select(
         F.col("key").alias("address"), from_micros(F.col("at_us")).alias("request_ts"), F.col("step").alias("attempt")
     )
@@ -86,7 +84,7 @@ def enrich_replay_expiry(spark: SparkSession, folder: str, cfg: EnrichConfig = D
 
     t = to_micros("ts")
     seed_covers = F.col("seeded") & (t >= F.col("f0")) & (t < F.col("f0") + F.lit(ttl))
-    placed = join_to_keys(evs, facts.select("address", "seeded", "f0", "resolves"), "address", "inner")
+    placed = evs.join(facts.select("address", "seeded", "f0", "resolves"), "address", "inner")
     candidates = placed.where(~seed_covers).select(F.col("address").alias("key"), t.alias("at_us"))
     resolving = facts.where("resolves").select(F.col("address").alias("key"))
     chains = gap_chains(
@@ -114,7 +112,7 @@ def enrich_replay_expiry(spark: SparkSession, folder: str, cfg: EnrichConfig = D
 
     per_key = requests.groupBy("address").agg(F.array_sort(F.collect_list(to_micros("request_ts"))).alias("reqs"))
     keyed = facts.join(per_key, "address", "left")
-    ev = join_to_keys(evs, keyed, "address", "inner", cfg.broadcast_max_rows)
+    ev = join_to_keys(evs, keyed, "address", "inner")
     last_req = F.array_max(F.filter(F.coalesce("reqs", F.array().cast("array<bigint>")), lambda r: r <= t))
     fill_req = F.when(F.col("resolves") & (last_req + F.lit(latency) <= t), last_req + F.lit(latency))
     fill_seed = F.when(F.col("seeded") & (F.col("f0") <= t), F.col("f0"))

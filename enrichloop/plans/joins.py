@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.operators.asof import asof_writes
 from enrichloop.operators.changelog import live_rows
-from enrichloop.operators.keyed import join_to_keys
+from enrichloop.operators.keyed import join_to_keys, stored_keys
 from enrichloop.plans.common import EVENTS_CTE, SEED_CTE, changelog, events, seed, with_ctes
 from enrichloop.session import run_dir
 
@@ -41,7 +41,7 @@ def cache_join_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     The cache is assumed too large to copy to every worker, so the join is a
     shuffled sort-merge join; adaptive execution splits a hot key's partition.
     """
-    cache = live_rows(changelog(spark, folder)).select(F.col("key").alias("address"), "lat", "lng")
+    cache = stored_keys(live_rows(changelog(spark, folder)).select(F.col("key").alias("address"), "lat", "lng"))
     joined = events(spark, folder).join(cache.hint("merge"), "address", "left")
     return joined.select("seq", "address", "eventtype", "lat", "lng")
 
@@ -135,9 +135,8 @@ SELECT e.seq, e.address AS key, e.address FROM events e ANTI JOIN seed s ON s.ke
 
 def miss_keys_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct uncached keys, each to be looked up once."""
-    return misses(spark, folder).groupBy("address").agg(
-        F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts")
-    )
+    keys = events(spark, folder).groupBy("address").agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"))
+    return join_to_keys(keys, _seed_side(spark, folder, DEFAULT), "address", "left_anti")
 
 
 MISS_KEYS_DISTINCT_SQL = SEED_PROBE_SQL + """

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichloop.config import DEFAULT, EnrichConfig
-from enrichloop.operators.keyed import join_to_keys
 from enrichloop.operators.routing import key_facts
 from enrichloop.plans.common import resolver, seed
 from enrichloop.session import run_dir
@@ -49,7 +48,7 @@ def enrich_json_lines(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFA
     facts = key_facts(good, seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg)
     facts.write.mode("overwrite").parquet(f"{out}/key_facts")
     facts = spark.read.parquet(f"{out}/key_facts")
-    joined = join_to_keys(good, facts, "address", "inner", cfg.broadcast_max_rows)
+    joined = good.join(facts, "address", "inner")
     served = F.col("seeded") | (F.col("status") == "ok")
     lat = F.when(F.col("seeded"), F.col("seed_lat")).otherwise(F.col("res_lat"))
     lng = F.when(F.col("seeded"), F.col("seed_lng")).otherwise(F.col("res_lng"))

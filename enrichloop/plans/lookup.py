@@ -83,10 +83,9 @@ SELECT key, status, reply_status FROM lookups WHERE status <> 'ok'
 """
 
 
-def _event_counts(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
-    """Per key of ``keys``: number of events, first and last event time."""
-    evs = join_to_keys(events(spark, folder), keys.select("address"), "address", "left_semi")
-    return evs.groupBy("address").agg(
+def _event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key: number of events, first and last event time."""
+    return events(spark, folder).groupBy("address").agg(
         F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
 
@@ -94,8 +93,7 @@ def _event_counts(spark: SparkSession, folder: str, keys: DataFrame) -> DataFram
 def lookup_retry_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Unseeded keys whose lookup failed with an error and that still have parked events."""
     failing = facts(spark, folder).where(~F.col("seeded") & (F.col("status") == "error"))
-    counts = _event_counts(spark, folder, failing)
-    return failing.join(counts, "address").select("address", F.col("events").alias("parked"), "reply_status")
+    return join_to_keys(_event_counts(spark, folder), failing, "address", "inner").select("address", F.col("events").alias("parked"), "reply_status")
 
 
 ROUTED_SQL = with_ctes(EVENTS_CTE, SEED_CTE, REPLIES_CTE, ROUTED_CTE)
@@ -109,8 +107,7 @@ FROM routed WHERE NOT seeded AND outcome = 'error' GROUP BY address
 def pending_after_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Keys still parked after the lossless replay, with their waiting events."""
     parked = facts(spark, folder).where(~F.col("seeded") & (F.col("status") != "ok"))
-    counts = _event_counts(spark, folder, parked)
-    return parked.join(counts, "address").select(
+    return join_to_keys(_event_counts(spark, folder), parked, "address", "inner").select(
         "address",
         "events",
         "first_ts",

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.functions.keys import normalize_key
 from enrichloop.operators.changelog import seed_cache
-from enrichloop.operators.keyed import join_to_keys
 from enrichloop.operators.routing import route_column
 from enrichloop.plans.common import changelog, events, resolver
 from enrichloop.session import run_dir
@@ -50,7 +49,7 @@ def enrich_normalized_keys(spark: SparkSession, folder: str, cfg: EnrichConfig =
     normalized_facts(spark, folder, cfg).write.mode("overwrite").parquet(f"{out}/key_facts")
     facts = spark.read.parquet(f"{out}/key_facts")
     evs = events(spark, folder).withColumn("norm", normalize_key("address"))
-    joined = join_to_keys(evs, facts, "norm", "inner", cfg.broadcast_max_rows)
+    joined = evs.join(facts, "norm", "inner")
     routed = joined.select(
         "seq", "address", "norm", "eventtype",
         F.when(F.col("seeded"), F.col("seed_lat")).otherwise(F.col("res_lat")).alias("lat"),

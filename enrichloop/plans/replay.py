@@ -28,7 +28,7 @@ from enrichloop.plans.common import (
     valid_rows,
     with_ctes,
 )
-from enrichloop.plans.storage import write_counted, write_partitions
+from enrichloop.plans.storage import write_partitions
 from enrichloop.session import run_dir
 
 ROUTED_SQL = with_ctes(EVENTS_CTE, SEED_CTE, REPLIES_CTE, ROUTED_CTE)
@@ -52,9 +52,9 @@ class Replay:
         self.events = events(spark, folder)
         self.seed = seed(spark, folder, cfg)
         facts = key_facts(valid_rows(spark, folder), self.seed, resolver(spark, folder, cfg), cfg)
-        self.facts_rows = write_counted(facts, f"{self.out}/key_facts")
+        _write(facts, f"{self.out}/key_facts")
         self.facts = spark.read.parquet(f"{self.out}/key_facts")
-        self.routed = route_events(self.events, self.facts, cfg, self.facts_rows)
+        self.routed = route_events(self.events, self.facts, cfg)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/{name}")
@@ -65,7 +65,7 @@ class Replay:
         Rows are split by a ``state`` partition; quarantined rows carry a reason.
         """
         rows = raw_events(self.spark, self.folder).select("seq", "ts", "address", "eventtype").distinct()
-        joined = join_to_keys(rows, self.facts, "address", "left", self.cfg.broadcast_max_rows, self.facts_rows)
+        joined = rows.join(self.facts, "address", "left")
         bad = F.col("address").isNull() | F.col("eventtype").isNull()
         route = F.when(~bad, route_column(self.cfg))
         state = (
@@ -141,7 +141,7 @@ def enrich_replay_latest(spark: SparkSession, folder: str, cfg: EnrichConfig = D
     written = run.write_outcomes()
     routed = written.where(F.col("state") != "quarantined")
     emitted = _last_resolved_payloads(routed)
-    with_payload = join_to_keys(routed, emitted, "address", "left", cfg.broadcast_max_rows).withColumn(
+    with_payload = join_to_keys(routed, emitted, "address", "left").withColumn(
         "eventtype",
         F.when(F.col("route") == "resolved", F.col("emitted_eventtype")).otherwise(F.col("eventtype")),
     )
@@ -197,7 +197,7 @@ def enrichment_reconciliation(spark: SparkSession, folder: str, cfg: EnrichConfi
     f = key_facts(valid_rows(spark, folder), seed(spark, folder, cfg), resolver(spark, folder, cfg), cfg).select(
         "address", (F.col("seeded") | (F.col("status") == "ok")).alias("served")
     )
-    joined = join_to_keys(per_seq, f, "address", "left", cfg.broadcast_max_rows)
+    joined = join_to_keys(per_seq, f, "address", "left")
     outcome = (
         F.when(F.col("address").isNull() | F.col("eventtype").isNull(), F.lit("quarantined"))
         .when(F.col("served"), F.lit("enriched"))
@@ -220,7 +220,7 @@ FROM d LEFT JOIN routed r USING (seq)
 def requests_latest_mode(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
     """Requests of one-slot parking: one per event that misses the cache on arrival."""
     run = Replay(spark, folder, "requests_latest_mode", cfg)
-    missed = run.routed.where(F.col("route") != "hit")
+    missed = run.write_outcomes().where(F.col("route") != "hit")
     return missed.groupBy("address").agg(F.count(F.lit(1)).alias("requests"))
 
 
@@ -232,9 +232,10 @@ SELECT address, count(*) AS requests FROM routed WHERE route <> 'hit' GROUP BY a
 def payload_loss_audit(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
     """Events whose payload one-per-key parking would replace with a later one."""
     run = Replay(spark, folder, "payload_loss_audit", cfg)
-    resolved = run.routed.where(F.col("route") == "resolved")
-    emitted = _last_resolved_payloads(run.routed)
-    joined = join_to_keys(resolved, emitted, "address", "inner", cfg.broadcast_max_rows)
+    written = run.write_outcomes()
+    resolved = written.where(F.col("route") == "resolved")
+    emitted = _last_resolved_payloads(written)
+    joined = join_to_keys(resolved, emitted, "address", "inner")
     return joined.where(F.col("eventtype") != F.col("emitted_eventtype")).select(
         "seq", "address", F.col("eventtype").alias("own_eventtype"), "emitted_eventtype"
     )
@@ -283,9 +284,9 @@ def stage_counts(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT)
     def stage(name: str, df: DataFrame, value) -> DataFrame:
         return df.agg(value.alias("count")).select(F.lit(name).alias("stage"), F.col("count").cast("bigint"))
 
-    routes = run.routed.groupBy("route").agg(F.count(F.lit(1)).alias("count")).select(
-        F.col("route").alias("stage"), "count"
-    )
+    names = ("hit", "resolved", "unresolved")
+    routes = run.routed.agg(*[F.count_if(F.col("route") == r).alias(r) for r in names])
+    routes = routes.unpivot([], list(names), "stage", "count")
     f = run.facts
     parts = [
         stage("delivered", raw, F.count(F.lit(1))),
@@ -308,7 +309,8 @@ STAGE_COUNTS_SQL = ROUTED_SQL + """
 SELECT 'delivered' AS stage, count(*) AS count FROM geo_events
 UNION ALL SELECT 'events', count(DISTINCT seq) FROM geo_events
 UNION ALL SELECT 'quarantined', count(DISTINCT seq) FROM geo_events WHERE address IS NULL OR eventtype IS NULL
-UNION ALL SELECT route, count(*) FROM routed GROUP BY route
+UNION ALL SELECT s.route, count(r.seq) FROM (VALUES ('hit'), ('resolved'), ('unresolved')) s(route)
+  LEFT JOIN routed r ON r.route = s.route GROUP BY s.route
 UNION ALL SELECT 'requests', count(DISTINCT address) FROM routed WHERE NOT seeded
 UNION ALL SELECT 'cache_final', (SELECT count(*) FROM seed)
   + (SELECT count(DISTINCT address) FROM routed WHERE NOT seeded AND outcome = 'ok')
@@ -378,22 +380,32 @@ def approx_pending_age_quantiles(spark: SparkSession, folder: str, cfg: EnrichCo
     ).select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "wait_hours")
 
 
+def _daily_keys(spark: SparkSession, folder: str, cfg: EnrichConfig) -> DataFrame:
+    """Per UTC day and key: its events, and whether the seed cache holds it.
+
+    Events are counted per key before the cache is joined, so a hot key is one row a day.
+    """
+    daily = events(spark, folder).groupBy(utc_day("ts").alias("day"), "address").agg(F.count(F.lit(1)).alias("events"))
+    seeded = seed(spark, folder, cfg).select(F.col("key").alias("address"), F.lit(True).alias("found"))
+    joined = join_to_keys(daily, seeded, "address", "left")
+    return joined.select("day", "address", "events", F.col("found").isNotNull().alias("in_seed"))
+
+
 def lookup_savings_daily(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
     """Per day, lookups sent once per miss against once per key."""
-    from enrichloop.plans.joins import misses
-
-    missed = misses(spark, folder, cfg)
-    per_day = missed.groupBy(utc_day("ts").alias("day")).agg(F.count(F.lit(1)).alias("misses"))
-    first_days = missed.groupBy("address").agg(F.min("ts").alias("t0")).groupBy(
-        utc_day("t0").alias("day")
-    ).agg(F.count(F.lit(1)).alias("keyed_lookups"))
+    daily = _daily_keys(spark, folder, cfg)
+    missed = daily.where(~F.col("in_seed"))
+    per_day = daily.groupBy("day").agg(F.sum(F.when(F.col("in_seed"), 0).otherwise(F.col("events"))).alias("misses"))
+    first_days = missed.groupBy("address").agg(F.min("day").alias("day")).groupBy("day").agg(
+        F.count(F.lit(1)).alias("keyed_lookups")
+    )
     joined = per_day.join(first_days, "day", "left").fillna(0, ["keyed_lookups"])
     return joined.select("day", "misses", "keyed_lookups", (F.col("misses") - F.col("keyed_lookups")).alias("saved"))
 
 
 LOOKUP_SAVINGS_DAILY_SQL = with_ctes(EVENTS_CTE, SEED_CTE) + """,
 m AS (SELECT e.* FROM events e ANTI JOIN seed s ON s.key = e.address),
-d AS (SELECT (ts AT TIME ZONE 'UTC')::DATE AS day, count(*) AS misses FROM m GROUP BY 1),
+d AS (SELECT (e.ts AT TIME ZONE 'UTC')::DATE AS day, count(m.seq) AS misses FROM events e LEFT JOIN m USING (seq) GROUP BY 1),
 k AS (SELECT (t0 AT TIME ZONE 'UTC')::DATE AS day, count(*) AS keyed_lookups
       FROM (SELECT address, min(ts) AS t0 FROM m GROUP BY address) GROUP BY 1)
 SELECT d.day, d.misses, coalesce(k.keyed_lookups, 0) AS keyed_lookups, d.misses - coalesce(k.keyed_lookups, 0) AS saved
@@ -403,14 +415,11 @@ FROM d LEFT JOIN k USING (day)
 
 def cache_coverage_daily(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
     """Per day, how much of the traffic the starting cache already covers."""
-    seeded = seed(spark, folder, cfg).select(F.col("key").alias("address"), F.lit(True).alias("in_seed"))
-    probed = join_to_keys(events(spark, folder), seeded, "address", "left", cfg.broadcast_max_rows)
-    in_seed = F.coalesce("in_seed", F.lit(False))
-    daily = probed.groupBy(utc_day("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("address").alias("keys"),
-        F.count_if(in_seed).alias("seeded_events"),
-        F.count_distinct(F.when(in_seed, F.col("address"))).alias("seeded_keys"),
+    daily = _daily_keys(spark, folder, cfg).groupBy("day").agg(
+        F.sum("events").alias("events"),
+        F.count(F.lit(1)).alias("keys"),
+        F.sum(F.when(F.col("in_seed"), F.col("events")).otherwise(0)).alias("seeded_events"),
+        F.count_if("in_seed").alias("seeded_keys"),
     )
     return daily.withColumn("event_share", F.col("seeded_events") / F.col("events"))
 
@@ -425,14 +434,14 @@ FROM events e LEFT JOIN seed s ON s.key = e.address GROUP BY 1
 
 def approx_distinct_miss_keys_daily(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
     """Per day, an estimate of the distinct uncached keys, from a fixed-size sketch per day."""
-    from enrichloop.plans.joins import misses
-
-    return misses(spark, folder, cfg).groupBy(utc_day("ts").alias("day")).agg(
-        F.approx_count_distinct("address", 0.01).cast("double").alias("keys_estimate")
+    missed = F.when(~F.col("in_seed"), F.col("address"))
+    return _daily_keys(spark, folder, cfg).groupBy("day").agg(
+        F.approx_count_distinct(missed, 0.01).cast("double").alias("keys_estimate")
     )
 
 
 APPROX_DISTINCT_MISS_KEYS_DAILY_EXACT_SQL = with_ctes(EVENTS_CTE, SEED_CTE) + """
-SELECT (e.ts AT TIME ZONE 'UTC')::DATE AS day, count(DISTINCT e.address)::DOUBLE AS keys_estimate
-FROM events e ANTI JOIN seed s ON s.key = e.address GROUP BY 1
+SELECT (e.ts AT TIME ZONE 'UTC')::DATE AS day,
+  count(DISTINCT CASE WHEN s.key IS NULL THEN e.address END)::DOUBLE AS keys_estimate
+FROM events e LEFT JOIN seed s ON s.key = e.address GROUP BY 1
 """

@@ -34,7 +34,7 @@ def _split_by_seed(spark: SparkSession, folder: str, cfg: EnrichConfig) -> tuple
         F.col("key").alias("address"), F.col("lat").alias("seed_lat"), F.col("lng").alias("seed_lng"),
         F.lit(True).alias("in_seed"),
     )
-    probed = join_to_keys(events(spark, folder), seeded, "address", "left", cfg.broadcast_max_rows)
+    probed = join_to_keys(events(spark, folder), seeded, "address", "left")
     hits = probed.where(F.col("in_seed").isNotNull())
     parked = probed.where(F.col("in_seed").isNull()).select("seq", "ts", "address", "eventtype")
     return hits, parked
@@ -116,7 +116,7 @@ def pending_cleanup(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAUL
     latest = usable_responses(spark, folder).groupBy(F.col("key").alias("address")).agg(
         F.max("ts").alias("last_answer")
     )
-    joined = join_to_keys(parked, latest, "address", "left", cfg.broadcast_max_rows)
+    joined = join_to_keys(parked, latest, "address", "left")
     kept = joined.where(F.col("last_answer").isNull() | (F.col("last_answer") < F.col("ts")))
     kept.select("seq", "ts", "address", "eventtype").write.mode("overwrite").parquet(f"{out}/pending")
     return spark.read.parquet(f"{out}/pending")

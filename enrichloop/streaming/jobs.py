@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichloop.config import DEFAULT, EnrichConfig
-from enrichloop.operators.keyed import bounded_broadcast
 from enrichloop.plans.common import EVENTS_CTE, REPLIES_CTE, ROUTED_CTE, SEED_CTE, resolver, seed, with_ctes
 from enrichloop.session import run_dir, stream_state_partitions
 from enrichloop.sources.records import decode_log, key_text
@@ -62,7 +61,7 @@ def stream_fan_out(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         cache = spark.read.parquet(f"{root}/seed")
         events = batch.where(F.col("address").isNotNull() & F.col("eventtype").isNotNull())
-        probed = events.join(bounded_broadcast(cache, cfg.broadcast_max_rows), "address", "left").persist()
+        probed = events.join(cache, "address", "left").persist()
         try:
             hit = F.col("_hit").isNotNull()
             for branch, rows in (("output", probed.where(hit)), ("pending", probed.where(~hit)), ("request", probed.where(~hit))):

@@ -17,9 +17,8 @@ Every output of batch ``b`` lives in its own ``batch_id=b`` folder and is
 overwritten when the batch is retried, and every read sees only batches < b,
 so a retry never sees its own partial writes: re-running a batch changes
 nothing. Redelivered events are dropped by the query's streaming
-de-duplication on ``seq``, whose state is checkpointed with the offsets; with a
-``dedup_horizon`` the state keeps only seqs seen within that horizon of
-arrival time.
+de-duplication on ``seq``, whose state is checkpointed with the offsets. It keeps
+every ``seq``: a bound on arrival time would drop late first deliveries too.
 
 State that batches read (cache, lookup history, open pending events) would
 otherwise grow with every batch. Every ``compact_every`` batches the loop
@@ -31,14 +30,12 @@ committed snapshot plus the deltas after it.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from enrichloop.config import DEFAULT, EnrichConfig
-from enrichloop.operators.keyed import bounded_broadcast
 from enrichloop.plans.storage import committed_subfolders, exists, touch
 from enrichloop.session import stream_state_partitions
 
@@ -154,7 +151,7 @@ class EnrichmentLoop:
 
         cache = self.seed.unionByName(self.cache_before(b))
         cache = cache.select(F.col("key").alias("address"), "lat", "lng", F.lit(True).alias("_cached"))
-        probed = events.join(bounded_broadcast(cache, self.cfg.broadcast_max_rows), "address", "left").persist()
+        probed = events.join(cache, "address", "left").persist()
         hits = probed.where(F.col("_cached").isNotNull()).select(
             "seq", "address", "eventtype", "lat", "lng", F.lit("cache").alias("source")
         )
@@ -189,16 +186,8 @@ class EnrichmentLoop:
             self._compact(b)
 
     # -- running -----------------------------------------------------------
-    def start(
-        self, events: DataFrame, checkpoint: str, available_now: bool = True, dedup_horizon: timedelta | None = None
-    ) -> StreamingQuery:
-        """Start the query. ``dedup_horizon`` bounds the de-duplication state by arrival time."""
-        if dedup_horizon is None:
-            deduped = events.dropDuplicates(["seq"])
-        else:
-            seconds = int(dedup_horizon.total_seconds())
-            deduped = events.withWatermark("ingest_ts", f"{seconds} seconds").dropDuplicatesWithinWatermark(["seq"])
-        writer = deduped.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+    def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        writer = events.dropDuplicates(["seq"]).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
         with stream_state_partitions(self.spark, self.cfg.state_partitions):
             return writer.start()

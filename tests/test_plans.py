@@ -1,5 +1,7 @@
 """Physical plans: pushdown, pruning, hash aggregation, bounded broadcasts, no Python stages."""
 
+import pytest
+
 from enrichloop.operators.routing import key_facts, route_events
 from enrichloop.plans import common, joins, replay
 
@@ -35,18 +37,26 @@ def test_routing_broadcasts_the_checked_key_table_and_stays_in_the_jvm(spark, da
         assert python_stage not in text
 
 
-def test_key_table_above_the_bound_is_shuffled_not_broadcast(spark, data_dir):
-    from enrichloop.config import EnrichConfig
+SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
-    tight = EnrichConfig(broadcast_max_rows=10)
-    evs = common.events(spark, data_dir)
-    facts = key_facts(common.valid_rows(spark, data_dir), common.seed(spark, data_dir, tight), common.resolver(spark, data_dir, tight), tight)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+@pytest.mark.parametrize("job", [joins.cache_join_partitioned, joins.cache_join_left])
+def test_hot_key_of_a_cache_join_is_split(spark, data_dir, job):
+    for name, value in SKEW.items():
+        spark.conf.set(name, value)
     try:
-        text = formatted(route_events(evs, facts, tight))
+        joined = job(spark, data_dir)
+        joined.collect()
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().toString()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
+        for name in SKEW:
+            spark.conf.unset(name)
 
 
 def test_sharded_cache_join_never_broadcasts(spark, data_dir):

@@ -152,20 +152,6 @@ def test_compacted_state_gives_the_same_result(spark, odd_dir):
     assert loop.pending_before(10_000).count() == len(want)
 
 
-def test_bounded_dedup_horizon(spark, odd_dir):
-    from datetime import timedelta
-
-    from enrichloop.plans.common import resolver, seed
-    from enrichloop.streaming.loop import EnrichmentLoop
-    from enrichloop.streaming.sources import event_stream
-
-    root = run_dir(spark, "test_horizon")
-    loop = EnrichmentLoop(spark, f"{root}/out", seed(spark, odd_dir), resolver(spark, odd_dir))
-    events = event_stream(spark, f"{odd_dir}/geo_events.parquet")
-    loop.start(events, f"{root}/checkpoint", dedup_horizon=timedelta(days=30)).awaitTermination()
-    check(loop.enriched().select("seq", "address", "eventtype", "lat", "lng"), odd_dir, jobs.ENRICH_STREAM_SQL)
-
-
 def test_keyed_repeated_response_emits_parked_event_again(spark, tmp_path):
     got = _keyed(spark, tmp_path, [E(1, 0, "A", "fire")], [R(1, 5, "A"), R(2, 30, "A")])
     assert [g for g in got if g[0] == "released"] == [
