@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Mapping
 from functools import lru_cache
 
 import pandas as pd
@@ -31,15 +31,15 @@ BPE = 2
 
 
 class Automaton:
-    """An Aho-Corasick automaton; ``ends[state]`` lists what ends there, longest first.
+    """An Aho-Corasick automaton; ``ends[state]`` lists the words, lengths and scores that end there, longest first.
 
     The lists are those that following the output links gives.
     """
 
-    def __init__(self, words: Iterable[str]):
+    def __init__(self, words: Mapping[str, float]):
         self.moves: list[dict[str, int]] = [{}]
-        self.ends: list[tuple[str, ...]] = [()]
-        for word in words:
+        self.ends: list[tuple[tuple[str, int, float], ...]] = [()]
+        for word, score in words.items():
             state = 0
             for c in word:
                 if c not in self.moves[state]:
@@ -47,7 +47,7 @@ class Automaton:
                     self.moves.append({})
                     self.ends.append(())
                 state = self.moves[state][c]
-            self.ends[state] = (word,)
+            self.ends[state] = ((word, len(word), score),)
         self.fail = [0] * len(self.moves)
         queue = deque(self.moves[0].values())
         while queue:
@@ -111,13 +111,14 @@ class PieceCodec:
             return tuple(i for lo, hi in zip([0, *borders], [*borders, len(text)]) for i in self.segment(text[lo:hi]))
         low, state = float("-inf"), 0
         score, last = [0.0], [""]
-        moves, ends, step, scores, merges, apart = self.automaton.moves, self.automaton.ends, self.automaton.step, self.scores, self.merges, self.apart
+        moves, ends, step = self.automaton.moves, self.automaton.ends, self.automaton.step
+        merges, apart = self.merges, self.apart
         for end, c in enumerate(text, 1):
             state = moves[state].get(c) or step(state, c)
             best, chosen = low, ""
-            for piece in ends[state]:
-                start = end - len(piece)
-                value = score[start] + scores[piece]
+            for piece, length, own in ends[state]:
+                start = end - length
+                value = score[start] + own
                 if value > best and (not merges or not start or apart(last[start], piece)):
                     best, chosen = value, piece
                     if merges:  # no other piece fits
