@@ -9,7 +9,7 @@ one before, so the chain is sequential per key, but it is short: at most
 Keys are split by size. A key with at most ``max_group`` distinct candidate
 times is scanned in one pandas group. The few keys above that bound (at most
 ``total / max_group`` of them) advance by distributed rounds instead: each
-round finds every hot key's next element with one broadcast join and a
+round finds every hot key's next element with a join to a stored table and a
 partial aggregation, so no task ever holds a hot key's history. Each round's
 frontier is written out, which cuts the lineage between rounds.
 """
@@ -70,7 +70,7 @@ def gap_chains(
     hot_keys = spark.read.parquet(f"{scratch}/hot_keys")
     if hot_keys.isEmpty():
         return cold_chains
-    hot = times.join(F.broadcast(hot_keys), "key")
+    hot = times.join(hot_keys, "key")
     hot.write.mode("overwrite").parquet(f"{scratch}/hot_times")
     hot = spark.read.parquet(f"{scratch}/hot_times")
 
@@ -84,7 +84,7 @@ def gap_chains(
             break
         step += 1
         frontier = (
-            hot.join(F.broadcast(current.withColumnRenamed("at_us", "_prev")), "key")
+            hot.join(current.withColumnRenamed("at_us", "_prev"), "key")
             .where(F.col("at_us") >= F.col("_prev") + F.lit(gap_us))
             .groupBy("key")
             .agg(F.min("at_us").alias("at_us"))

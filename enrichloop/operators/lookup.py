@@ -7,8 +7,9 @@ other lookups.
 
 ``ReplyTableResolver`` answers from a table of recorded service replies with
 a join. ``BatchFunctionResolver`` calls a user function on Arrow batches of
-keys, so the number of partitions bounds how many calls run at once. Both de-duplicate nothing themselves: callers pass
-distinct keys, so every paid lookup happens once per key.
+keys, so the number of partitions bounds how many calls run at once. Both
+de-duplicate nothing themselves: callers pass distinct keys, so every paid
+lookup happens once per key.
 """
 
 from __future__ import annotations
@@ -106,21 +107,21 @@ class BatchFunctionResolver:
     ``fn`` receives a Series of query strings and returns a DataFrame with
     columns lat, lng, status, error in the same order. It must be idempotent:
     a retried task calls it again. ``concurrency`` partitions bound how many
-    calls run at once.
+    calls run at once. An exception makes all keys of its call failures, so
+    ``keys_per_call`` bounds how many one bad key takes along.
     """
 
-    def __init__(self, fn: LookupFn, concurrency: int, suffix: str = ",Germany") -> None:
+    def __init__(self, fn: LookupFn, concurrency: int, suffix: str = ",Germany", keys_per_call: int = 10_000) -> None:
         self.fn = fn
         self.concurrency = concurrency
         self.suffix = suffix
+        self.keys_per_call = keys_per_call
 
     def resolve(self, keys: DataFrame, key_col: str = "key") -> DataFrame:
-        fn, suffix = self.fn, self.suffix
+        fn, suffix, size = self.fn, self.suffix, self.keys_per_call
 
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if batch.empty:
-                    continue
+            for batch in (b.iloc[k : k + size] for b in batches for k in range(0, len(b), size)):
                 try:
                     answer = fn(batch["key"] + suffix).reset_index(drop=True)
                 except Exception as failure:  # any fault of the service is an answer about these keys

@@ -74,6 +74,15 @@ EVENT_LINES = T.StructType(
     ]
 )
 
+LOOKUP_ATTEMPTS = T.StructType(
+    [
+        T.StructField("query", T.StringType()),
+        T.StructField("attempt", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("results", T.ArrayType(CANDIDATE)),
+    ]
+)
+
 TABLES = {
     "geo_events": GEO_EVENTS,
     "geo_responses": GEO_RESPONSES,
@@ -81,6 +90,7 @@ TABLES = {
     "geocoder_replies": GEOCODER_REPLIES,
     "record_log": RECORD_LOG,
     "event_lines": EVENT_LINES,
+    "lookup_attempts": LOOKUP_ATTEMPTS,
 }
 
 # Lookup result of a resolver: one row per key asked.
