@@ -42,13 +42,9 @@ def compare_neighbours(
     rows = stored(rows.select(*within, "cell", payload), "tiles")
     keys = [*within, "cell"]
     sizes = stored(rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("parts")), "tiles")
-    blocks = stored(
-        rows.join(sizes, keys)
-        .withColumn("part", F.pmod(F.xxhash64(payload), F.col("parts")))
-        .groupBy(*keys, "part")
-        .agg(F.collect_list(payload).alias("right")),
-        "tiles",
-    )
+    # Stored before it is grouped: else the join's shuffle, by cell alone, serves the grouping too and gathers a hot cell.
+    parted = stored(rows.join(sizes, keys).withColumn("part", F.pmod(F.xxhash64(payload), F.col("parts"))).drop("parts"), "tiles")
+    blocks = stored(parted.groupBy(*keys, "part").agg(F.collect_list(payload).alias("right")), "tiles")
     steps = F.array(*[F.array(*map(F.lit, o)) for o in offsets])
     moved = blocks.withColumn("step", F.explode(steps)).select(
         *within,
