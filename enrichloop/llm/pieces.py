@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections import deque
 from collections.abc import Mapping
 from functools import lru_cache
 
+import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,37 +30,13 @@ CACHED_SEGMENTS, CACHED_PAIRS = 1 << 18, 1 << 18
 BPE = 2
 
 
-class Automaton:
-    """An Aho-Corasick automaton; ``ends[state]`` lists the words, lengths and scores that end there, longest first.
-
-    The lists are those that following the output links gives.
-    """
-
-    def __init__(self, words: Mapping[str, float]):
-        self.moves: list[dict[str, int]] = [{}]
-        self.ends: list[tuple[tuple[str, int, float], ...]] = [()]
-        for word, score in words.items():
-            state = 0
-            for c in word:
-                if c not in self.moves[state]:
-                    self.moves[state][c] = len(self.moves)
-                    self.moves.append({})
-                    self.ends.append(())
-                state = self.moves[state][c]
-            self.ends[state] = ((word, len(word), score),)
-        self.fail = [0] * len(self.moves)
-        queue = deque(self.moves[0].values())
-        while queue:
-            state = queue.popleft()
-            for c, below in self.moves[state].items():
-                self.fail[below] = self.step(self.fail[state], c)
-                queue.append(below)
-            self.ends[state] += self.ends[self.fail[state]]
-
-    def step(self, state: int, c: str) -> int:
-        while state and c not in self.moves[state]:
-            state = self.fail[state]
-        return self.moves[state].get(c, 0)
+def scored_automaton(scores: Mapping[str, float]) -> ahocorasick.Automaton:
+    """An Aho-Corasick automaton that reports each piece with its length and score."""
+    automaton = ahocorasick.Automaton()
+    for piece, score in scores.items():
+        automaton.add_word(piece, (piece, len(piece), score))
+    automaton.make_automaton()
+    return automaton
 
 
 class PieceCodec:
@@ -85,7 +61,7 @@ class PieceCodec:
             self.raw[i] = bytes([n])
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == kinds.UNKNOWN)
         self.lowest = min(self.scores.values()) - 10.0
-        self.automaton = Automaton(self.scores)
+        self.automaton = scored_automaton(self.scores)
         self.inside = frozenset(p[i : i + 2] for p in self.scores for i in range(len(p) - 1))
         self.apart = lru_cache(CACHED_PAIRS)(self._apart)
         self.segment = lru_cache(CACHED_SEGMENTS)(self._segment)
@@ -94,13 +70,15 @@ class PieceCodec:
         """Whether merging the characters of both pieces together gives back the two."""
         if left + right in self.scores:
             return False
-        parts = [*left, *right]
-        while len(parts) > 1:
-            joined = [self.scores.get(a + b, float("-inf")) for a, b in zip(parts, parts[1:])]
-            best = max(range(len(joined)), key=joined.__getitem__)
-            if joined[best] == float("-inf"):
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
+        parts, none = [*left, *right], float("-inf")
+        score = lambda k: self.scores.get(parts[k] + parts[k + 1], none)
+        joined = [score(k) for k in range(len(parts) - 1)]
+        while joined and (best := max(joined)) > none:
+            k = joined.index(best)
+            parts[k] += parts.pop(k + 1)
+            del joined[k]
+            for near in range(max(0, k - 1), min(k + 1, len(joined))):
+                joined[near] = score(near)
         return parts == [left, right]
 
     def _segment(self, text: str) -> tuple[int, ...]:
@@ -109,24 +87,22 @@ class PieceCodec:
         borders = [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in inside]
         if borders:  # which no piece crosses
             return tuple(i for lo, hi in zip([0, *borders], [*borders, len(text)]) for i in self.segment(text[lo:hi]))
-        low, state = float("-inf"), 0
-        score, last = [0.0], [""]
-        moves, ends, step = self.automaton.moves, self.automaton.ends, self.automaton.step
+        score, last = [0.0] * (len(text) + 1), ["", *text]
+        none, end = float("-inf"), 0
         merges, apart = self.merges, self.apart
-        for end, c in enumerate(text, 1):
-            state = moves[state].get(c) or step(state, c)
-            best, chosen = low, ""
-            for piece, length, own in ends[state]:
-                start = end - length
-                value = score[start] + own
-                if value > best and (not merges or not start or apart(last[start], piece)):
-                    best, chosen = value, piece
-                    if merges:  # no other piece fits
-                        break
-            if not chosen:  # a character without a piece
-                best, chosen = score[-1] + self.lowest, c
-            score.append(best)
-            last.append(chosen)
+        for at, (piece, length, own) in self.automaton.iter(text):  # by end, the longest piece first
+            if at >= end:
+                while end <= at:  # a character without a piece stands for itself
+                    end += 1
+                    score[end] = score[end - 1] + self.lowest
+                best = none
+            elif merges and best > none:  # no other piece fits
+                continue
+            start = end - length
+            value = score[start] + own
+            if value > best and (not merges or not start or apart(last[start], piece)):
+                best = score[end] = value
+                last[end] = piece
         ids: list[int] = []
         end = len(text)
         while end:

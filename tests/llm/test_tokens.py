@@ -62,7 +62,7 @@ def test_unigram_scores_give_the_best_segmentation():
     codec = pieces.PieceCodec(pieces.default_file())
     codec.merges = False
     codec.scores = {p: -1.0 - len(p) % 3 - i % 7 / 10 for i, p in enumerate(codec.scores)}
-    codec.automaton = pieces.Automaton(codec.scores)
+    codec.automaton = pieces.scored_automaton(codec.scores)
     for word in ("▁international", "▁segmentation", "banana"):
         ids = codec._segment(word)
         assert "".join(codec.pieces[i] for i in ids) == word
