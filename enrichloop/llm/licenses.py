@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Mapping
 from functools import lru_cache
 
@@ -71,38 +72,50 @@ class NoticeScanner:
         starts, labels = [], set()
         for phrase, label in self.phrases.items():
             at = joined.find(b" " + phrase + b" ")
+            counted = word = 0
             while at >= 0:
-                starts.append(joined.count(b" ", 0, at))
+                word += joined.count(b" ", counted, at)
+                counted = at
+                starts.append(word)
                 labels.add(label)
                 at = joined.find(b" " + phrase + b" ", at + 1)
         return len(words), starts, labels, self._spans(joined.decode("utf-8", "surrogatepass"))
 
     def _spans(self, joined: str) -> list[tuple]:
-        windows: dict[int, list[list[int]]] = {}
+        windows: dict[int, list[tuple[int, int]]] = {}
         for end, (length, owners) in self.seeds.iter(joined):
             for k, offset in owners:
                 notice, _, errors, _ = self.notices[k]
-                lo = max(0, end + 1 - length - offset - errors)
-                hi = lo + len(notice) + 2 * errors
-                own = windows.setdefault(k, [])
-                if own and lo <= own[-1][1]:
-                    own[-1][1] = max(own[-1][1], hi)
-                else:
-                    own.append([lo, hi])
+                lo = end + 1 - length - offset - errors
+                windows.setdefault(k, []).append((max(0, lo), lo + len(notice) + 2 * errors))
         spans = []
         for k, own in windows.items():
             notice, label, _, pattern = self.notices[k]
-            for lo, hi in own:
+            counted = word = 0
+            for lo, hi in _united(own):
                 for m in pattern.finditer(joined, lo, hi):
-                    errors = sum(m.fuzzy_counts)
-                    first = joined.count(" ", 0, m.start() + (m[0][:1] == " ")) - 1
-                    last = first + m[0].strip().count(" ")
-                    spans.append((label, first, last, errors, 1 - errors / len(notice), m[0].strip()))
+                    errors, found = sum(m.fuzzy_counts), m[0].strip()
+                    at = m.start() + (m[0][:1] == " ")
+                    word += joined.count(" ", counted, at)
+                    counted = at
+                    spans.append((label, word - 1, word - 1 + found.count(" "), errors, 1 - errors / len(notice), found))
         best: list[tuple] = []
         for span in sorted(spans, key=lambda s: (-s[4], -len(s[5]), s)):  # of overlapping notices the most similar one counts
-            if all(span[2] < other[1] or other[2] < span[1] for other in best):
-                best.append(span)
-        return sorted(best, key=lambda s: s[1])
+            k = bisect(best, span[1], key=lambda s: s[1])
+            if (not k or best[k - 1][2] < span[1]) and (k == len(best) or span[2] < best[k][1]):
+                best.insert(k, span)
+        return best
+
+
+def _united(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same stretches of text in order, overlapping ones joined."""
+    united: list[tuple[int, int]] = []
+    for lo, hi in sorted(windows):
+        if united and lo <= united[-1][1]:
+            united[-1] = (united[-1][0], max(united[-1][1], hi))
+        else:
+            united.append((lo, hi))
+    return united
 
 
 @lru_cache(4)

@@ -159,3 +159,8 @@ def test_revisits_find_the_latest_earlier_response(spark):
         if outcome == "resolved":
             assert {h.name: h.value for h in r.headers} == {"ETag": own[4][0][1], "X": str(own[0]), "Content-Length": str(best[0])}
     assert revisits.resolve_revisits(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_misspelt_notice_whose_words_repeat():
+    scanner = licenses.NoticeScanner({}, {"na na na na hey": "song"}, letters_per_error=4)
+    assert scanner.scan("nx nx na na hey")[3] == [("song", 0, 4, 2, 1 - 2 / 15, "nx nx na na hey")]
