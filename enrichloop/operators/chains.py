@@ -2,95 +2,47 @@
 
 Several replays need, per key, the sequence ``r1 = first candidate time``,
 ``r(k+1) = first candidate time >= r(k) + gap``: a lookup retried after a
-failure, or a cache entry refilled after it expires. Each step depends on the
-one before, so the chain is sequential per key, but it is short: at most
-``span / gap + 1`` steps.
+failure, or a cache entry refilled after it expires.
 
-Keys are split by size. A key with at most ``max_group`` distinct candidate
-times is scanned in one pandas group. The few keys above that bound (at most
-``total / max_group`` of them) advance by distributed rounds instead: each
-round finds every hot key's next element with a join to a stored table and a
-partial aggregation, so no task ever holds a hot key's history. Each round's
-frontier is written out, which cuts the lineage between rounds.
+Every candidate time is first matched with the one that would follow it. Then
+chains double in length each round: those reached so far jump ahead by as many
+steps as they have, and two jumps make one of twice the length. The rounds
+number log2(span / gap), and all joins are on key and time together, so a key
+with many events is spread like any other rows.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrichloop.session import ship_package
+from enrichloop.operators.asof import asof_match
+from enrichloop.operators.keyed import stored_keys
 
 
-CHAIN_SCHEMA = "key string, at_us long, step int"
-
-
-def _scan_one_key(gap_us: int):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.sort(pdf["at_us"].to_numpy())
-        out = []
-        nxt = times[0]
-        idx = 0
-        while True:
-            out.append(nxt)
-            idx = int(np.searchsorted(times, nxt + gap_us, side="left"))
-            if idx >= len(times):
-                break
-            nxt = times[idx]
-        return pd.DataFrame(
-            {"key": pdf["key"].iloc[0], "at_us": np.array(out, dtype="int64"), "step": np.arange(1, len(out) + 1, dtype="int32")}
-        )
-
-    return scan
-
-
-def gap_chains(
-    spark: SparkSession,
-    candidates: DataFrame,
-    gap_us: int,
-    scratch: str,
-    max_group: int = 200_000,
-) -> DataFrame:
+def gap_chains(candidates: DataFrame, gap_us: int) -> DataFrame:
     """Chains of candidate times per key: first time, then first time at least ``gap_us`` later, ...
 
-    ``candidates`` has columns ``key`` and ``at_us`` (microseconds). Returns
-    key, at_us, step (1-based).
+    ``candidates`` has columns ``key`` and ``at_us`` (microseconds); rows with a
+    null key or time are ignored. Returns key, at_us, step (1-based).
     """
-    ship_package(spark)
-    times = candidates.select("key", "at_us").distinct()
-    sizes = times.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-    sized = times.join(sizes, "key")
-    cold = sized.where(F.col("_n") <= max_group).select("key", "at_us")
-    cold_chains = cold.groupBy("key").applyInPandas(_scan_one_key(gap_us), CHAIN_SCHEMA)
-
-    hot_keys = sizes.where(F.col("_n") > max_group).select("key")
-    hot_keys.write.mode("overwrite").parquet(f"{scratch}/hot_keys")
-    hot_keys = spark.read.parquet(f"{scratch}/hot_keys")
-    if hot_keys.isEmpty():
-        return cold_chains
-    hot = times.join(hot_keys, "key")
-    hot.write.mode("overwrite").parquet(f"{scratch}/hot_times")
-    hot = spark.read.parquet(f"{scratch}/hot_times")
-
-    frontier = hot.groupBy("key").agg(F.min("at_us").alias("at_us"))
-    step = 1
+    if gap_us <= 0:
+        raise ValueError("gap_us must be positive")
+    times = stored_keys(candidates.where("key is not null and at_us is not null").select("key", "at_us").distinct())
+    at = lambda us: F.timestamp_micros(us).alias("ts")
+    following = asof_match(
+        times.select("key", "at_us", at(F.col("at_us") + gap_us)),
+        times.select("key", "at_us", at(F.col("at_us")), F.col("at_us").alias("seq")),
+        "key", "key", "forward",
+    )
+    jumps = stored_keys(following.select("key", "at_us", F.col("match.at_us").alias("to_us")).where("to_us is not null"))
+    reached = stored_keys(times.groupBy("key").agg(F.min("at_us").alias("at_us")))
     while True:
-        path = f"{scratch}/rounds/step={step}"
-        frontier.select("key", "at_us").write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-        if current.isEmpty():
+        ahead = stored_keys(reached.join(jumps, ["key", "at_us"]).select("key", F.col("to_us").alias("at_us")))
+        if ahead.isEmpty():
             break
-        step += 1
-        frontier = (
-            hot.join(current.withColumnRenamed("at_us", "_prev"), "key")
-            .where(F.col("at_us") >= F.col("_prev") + F.lit(gap_us))
-            .groupBy("key")
-            .agg(F.min("at_us").alias("at_us"))
-        )
-    hot_chains = spark.read.parquet(f"{scratch}/rounds").select(
-        "key", "at_us", F.col("step").cast("int").alias("step")
-    )
-    return cold_chains.unionByName(hot_chains)
-
+        reached = reached.unionByName(ahead)
+        onward = jumps.select("key", F.col("at_us").alias("to_us"), F.col("to_us").alias("end_us"))
+        jumps = stored_keys(jumps.join(onward, ["key", "to_us"]).select("key", "at_us", F.col("end_us").alias("to_us")))
+    step = F.row_number().over(Window.partitionBy("key").orderBy("at_us"))  # at most span / gap rows a key
+    return reached.select("key", "at_us", step.alias("step"))

@@ -33,7 +33,7 @@ def requests_all_mode(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFA
     facts = spark.read.parquet(f"{out}/key_facts").where(~F.col("seeded"))
     failing = facts.where(F.col("status") == "error").select(F.col("address").alias("key"))
     candidates = evs.select(F.col("address").alias("key"), to_micros("ts").alias("at_us")).join(failing, "key", "left_semi")
-    retried = gap_chains(spark, candidates, cfg.latency_us, f"{out}/chains").select(
+    retried = gap_chains(candidates, cfg.latency_us).select(
         F.col("key").alias("address"), from_micros(F.col("at_us")).alias("request_ts"), F.col("step").alias("attempt")
     )
     once = facts.where(F.col("status") != "error").select(
@@ -87,9 +87,7 @@ def enrich_replay_expiry(spark: SparkSession, folder: str, cfg: EnrichConfig = D
     placed = evs.join(facts.select("address", "seeded", "f0", "resolves"), "address", "inner")
     candidates = placed.where(~seed_covers).select(F.col("address").alias("key"), t.alias("at_us"))
     resolving = facts.where("resolves").select(F.col("address").alias("key"))
-    chains = gap_chains(
-        spark, candidates.join(resolving, "key", "left_semi"), latency + ttl, f"{out}/chains"
-    )
+    chains = gap_chains(candidates.join(resolving, "key", "left_semi"), latency + ttl)
     first_only = (
         candidates.join(resolving, "key", "left_anti").groupBy("key").agg(F.min("at_us").alias("at_us"))
         .withColumn("step", F.lit(1))

@@ -94,16 +94,22 @@ def test_requests_all_mode_sql(spark, data_dir):
     check(expiry.requests_all_mode(spark, data_dir), data_dir, expiry.REQUESTS_ALL_MODE_SQL)
 
 
-def test_hot_key_rounds_equal_per_key_scan(spark, tmp_path):
+def test_chains_keep_the_gap(spark):
     from enrichloop.operators.chains import gap_chains
 
-    # One made-up key carries most of the times; others are small.
-    rows = [("hot", t * 7) for t in range(0, 3000)] + [("a", 5), ("a", 12), ("a", 13), ("b", 1)]
+    minute = 60_000_000
+    # One made-up key carries most of the times, over many minutes; others are small, repeated or null.
+    hot = [t * 7_000_000 for t in range(3000)]
+    rows = [("hot", t) for t in hot] + [("a", 5), ("a", 5), ("a", minute), ("a", 3 * minute + 5), ("b", 1), (None, 1), ("b", None)]
+    want, following = [], 0
+    for t in hot:
+        if t >= following:
+            want.append(("hot", t, len(want) + 1))
+            following = t + 3 * minute
     df = spark.createDataFrame(rows, "key string, at_us long")
-    scanned = sorted(map(tuple, gap_chains(spark, df, 100, str(tmp_path / "x")).collect()))
-    rounds = sorted(map(tuple, gap_chains(spark, df, 100, str(tmp_path / "y"), max_group=10).collect()))
-    assert scanned == rounds
-    assert [r for r in scanned if r[0] == "a"] == [("a", 5, 1)]
+    got = sorted(map(tuple, gap_chains(df, 3 * minute).collect()))
+    assert got == [("a", 5, 1), ("a", 3 * minute + 5, 2), ("b", 1, 1), *want]
+    assert gap_chains(df.limit(0), minute).count() == 0
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
