@@ -21,8 +21,17 @@ NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.?\x20\p{{Lu}}[\p{{L}}'-]+(?:\x20\p{{L
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 SECRET = r"(?<![0-9A-Za-z])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|[0-9a-f]{32,64})(?![0-9A-Za-z])"
-PHONE = r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{8,15}(?!\d)"
-NUMBER = r"(?<![\p{L}\d])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{3}-\d{2}-\d{4}|\d{13,19}|[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?)(?![\p{L}\d])"
+GAP = r"[ ./\u00A0\u202F\u2011-]?"
+#: After "+": a North American number, one with a bracketed area code, or 8 to 15 digits in any groups; no network address or date.
+ABROAD = (
+    rf"\+(?!{ADDRESS}|(?:19|20)\d\d-[01]\d-[0-3]\d(?!\d))(?:1{GAP}(?:\(\d{{3}}\)|\d{{3}}){GAP}\d{{3}}{GAP}\d{{4}}"
+    rf"|(?=(?:[(]?\d[)]?{GAP}){{8}})[1-9]\d{{0,2}}{GAP}\(\d{{1,5}}\)(?:{GAP}\d){{3,12}}|[1-9](?:{GAP}\d){{7,14}})(?!\d)"
+)
+LOCAL = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)"
+#: An area code in brackets; four digits without a leading zero would be a year.
+AREA = r"\((?:0\d{1,4}|\d{2,3})\)[ .-]?(?:\d{6,8}|\d{3,4}[ .-]\d{3,4})(?!\d)"
+PHONE = rf"(?<![\p{{L}}\d])(?:{ABROAD}|{LOCAL}|{AREA})|\+\d{{8,15}}(?!\d)"
+NUMBER = r"(?<![\p{L}\d])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{3}-\d{2}-\d{4}|\d{13,19}|[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?)(?![\p{L}\d])"
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, ADDRESS, NUMBER, PHONE, NAME))
 #: Texts without any of these hold no entity.
 INITIALS = "".join(sorted({title[0] for title in f"{MALE}|{FEMALE}".split("|")}))
@@ -63,7 +72,7 @@ class Surrogates:
 
     def digits(self, value: Column) -> Column:
         """Other digits in the same places; a leading country code and all letters stay."""
-        head = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+        head = F.regexp_extract(value, r"^\+\d{1,3}(?!\d)", 0)
         rest = F.substr(value, F.length(head) + 1)
         plain = F.regexp_replace(rest, "[^0-9]", "")
 

@@ -130,6 +130,26 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert not any(value in text for value in found for text in (first, second, third))
 
 
+NUMBERS = [  # made up for the test, or from ranges kept free for examples
+    "+1 (286) 555-5136", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+49 30 1234567", "+49 (30) 1234567", "+49 30/1234567", "+49 170 1234567",
+    "+33 1 23 45 67 89", "+33.1.23.45.67.89", "+33\u00a01\u00a023\u00a045\u00a067\u00a089", "+7 (912) 345-67-89",
+    "+442079460958", "(555) 1234567", "(030) 12345678", "(01632) 960123", "(555) 123-4567", "3782 822463 10005", "3782-822463-10005", "4689 3870 5344 7878",
+]
+NO_NUMBERS = ["+2024-01-15", "(2018) 030001", "+1 234", "3 + 4"]
+
+
+def test_numbers_of_all_forms_are_replaced_whole(spark):
+    texts = [f"call {n} 10 times" if n.startswith("+1 ") else f"call {n}, please" for n in NUMBERS] + NO_NUMBERS
+    got = [r.text for r in surrogates.replace_personal_data(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert got[len(NUMBERS) :] == NO_NUMBERS
+    for number, old, new in zip(NUMBERS, texts, got):
+        country = re.match(r"(\+\d{1,3}(?!\d))?", number)[0]
+        shape = re.escape(country) + re.sub(r"\d", r"\\d", re.escape(number[len(country) :]))
+        assert new != old and re.fullmatch(re.escape(old).replace(re.escape(number), f"({shape})"), new)[1] != number
+    found = documents(spark, texts).select(F.explode(surrogates.entities("text"))).collect()
+    assert sorted(r[0] for r in found) == sorted(NUMBERS)
+
+
 def test_numbers_never_share_a_surrogate(spark):
     numbers = spark.range(10_000).select(F.concat(F.lit("+1 "), F.lpad(F.col("id").cast("string"), 4, "0")).alias("v"))
     new = numbers.select(surrogates.Surrogates("k").digits(F.col("v")).alias("v"))
