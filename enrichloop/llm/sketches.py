@@ -1,7 +1,8 @@
 """Document fingerprints that keep a fixed share of all shingle hashes.
 
-A hash is kept if it lies below a fixed threshold, whatever the text's length.
-So the fingerprint of two texts together is the union of theirs, and how much of
+A hash is kept if it lies below a fixed threshold, whatever the text's length; a
+text without such a hash keeps its smallest, so that equal texts are found alike.
+So the fingerprint of two texts together follows from theirs, and how much of
 a short text a very long one contains can be estimated from the two fingerprints.
 """
 
@@ -24,10 +25,17 @@ SCALE = 4
 SHINGLE_WORDS = 5
 
 
+def _kept(hashes: np.ndarray, scale: int) -> np.ndarray:
+    """The hashes below the threshold, or else the smallest one; sorted."""
+    below = np.unique(hashes[hashes < (1 << 32) // scale])
+    return below if len(below) or not len(hashes) else hashes.min(keepdims=True)
+
+
 def sketch(text: str | None, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted 32-bit hashes below the threshold, of all word shingles in ASCII lower case.
 
-    A text with fewer words is one shingle; one without words has an empty sketch.
+    If none lies below it, the smallest hash stands alone. A text with fewer words
+    is one shingle; one without words has an empty sketch.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
@@ -38,7 +46,7 @@ def sketch(text: str | None, scale: int = SCALE, shingle_words: int = SHINGLE_WO
     digest = xxhash.xxh32_intdigest
     spans = zip((ends - lengths).tolist(), (ends - 1).tolist()[min(shingle_words, len(words)) - 1 :])
     hashes = np.fromiter((digest(joined[i:j]) for i, j in spans), np.uint32)
-    return np.unique(hashes[hashes < (1 << 32) // scale])
+    return _kept(hashes, scale)
 
 
 def pack(hashes: np.ndarray) -> str:
@@ -49,15 +57,15 @@ def unpack(fingerprint: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(fingerprint), "<u4")
 
 
-def merged(first: str, second: str) -> str:
-    """The fingerprint of two texts taken together."""
-    return pack(np.union1d(unpack(first), unpack(second)))
+def merged(first: str, second: str, scale: int = SCALE) -> str:
+    """The fingerprint of two texts taken together; ``scale`` is the one that both were made with."""
+    return pack(_kept(np.union1d(unpack(first), unpack(second)), scale))
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of the smaller shingle set that the other contains.
 
-    Two empty fingerprints say nothing of their texts and count as unlike.
+    Only texts without words have empty fingerprints; they count as unlike any text.
     """
     if not len(a) or not len(b):
         return 0.0

@@ -78,6 +78,20 @@ def test_containment_of_unequal_and_merged_texts():
     assert sketches.unpack(both).tolist() == sorted({*whole.tolist(), *part.tolist()})
 
 
+def test_equal_short_texts_are_alike(spark):
+    texts = ["Released under the MIT License.", "page not found", "All rights reserved.", "a b c", *(f"w{i}" for i in range(20))]
+    got = sketches.compare_with_edited(documents(spark, [t for t in texts for _ in range(2)])).collect()
+    assert all(r.near_next == (r.doc_id % 2) for r in got)
+
+
+def test_merging_drops_a_hash_that_stood_in():
+    parts = [sketches.sketch(f"w{i}") for i in range(40)]
+    below = [p for p in parts if p[0] < 2**32 // sketches.SCALE]
+    above = [p for p in parts if p[0] >= 2**32 // sketches.SCALE]
+    both = lambda a, b: sketches.unpack(sketches.merged(sketches.pack(a), sketches.pack(b))).tolist()
+    assert both(above[0], below[0]) == below[0].tolist() and both(above[0], above[1]) == [min(above[0][0], above[1][0])]
+
+
 def test_license_phrases_and_misspelt_notices(spark):
     texts = [*ODD, "Licensed under the Apache License, Version 2.0.", "x Licenced undr the Apache Licence version 2.0 y", "MIT License; MIT-License",
              "permit license", "Permision is hereby granted, free of charge, to any persn"]
