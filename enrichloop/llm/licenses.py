@@ -40,6 +40,9 @@ NOTICES = {
     "released into the public domain": "public-domain",
 }
 
+#: Phrases of at least so many characters are searched with errors too.
+LONG_PHRASE = 10
+
 #: Lower-cases ASCII letters and turns every other ASCII character but digits into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -47,16 +50,26 @@ SPAN = "label string, first_word long, last_word long, errors int, similarity do
 
 
 class NoticeScanner:
-    """Exact phrases, and notices with at most one error per ``letters_per_error`` characters."""
+    """Exact phrases, and notices and long phrases with few errors.
+
+    One error is allowed per ``letters_per_error`` characters, and one in any case.
+    Phrases must begin and end with a word. In one that is too short for an error of
+    its own, the first word must be right: "git license" is no misspelt "mit license".
+    """
 
     def __init__(self, phrases: Mapping[str, str], notices: Mapping[str, str], letters_per_error: int):
         self.phrases = {p.encode(): label for p, label in phrases.items()}
         self.notices = []
         self.seeds = ahocorasick.Automaton()
         owners: dict[str, list[tuple[int, int]]] = {}
-        for k, (notice, label) in enumerate(notices.items()):
-            errors = len(notice) // letters_per_error
-            self.notices.append((notice, label, errors, regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={errors}}}")))
+        long = {p: label for p, label in phrases.items() if len(p) >= LONG_PHRASE and p not in notices}
+        for k, (notice, label) in enumerate([*notices.items(), *long.items()]):
+            errors = max(1, len(notice) // letters_per_error)
+            pattern = f"(?:{regex.escape(notice)}){{e<={errors}}}"
+            if notice in long:
+                first = f"(?={regex.escape(notice.split()[0])} )" if len(notice) < letters_per_error else ""
+                pattern = f"(?<= ){first}{pattern}(?= )"
+            self.notices.append((notice, label, errors, notice in long, regex.compile(f"(?b){pattern}")))
             # One of errors + 1 parts stands unchanged in any text within that many errors.
             cuts = [len(notice) * i // (errors + 1) for i in range(errors + 2)]
             for lo, hi in zip(cuts, cuts[1:]):
@@ -85,12 +98,12 @@ class NoticeScanner:
         windows: dict[int, list[tuple[int, int]]] = {}
         for end, (length, owners) in self.seeds.iter(joined):
             for k, offset in owners:
-                notice, _, errors, _ = self.notices[k]
+                notice, _, errors, whole_words, _ = self.notices[k]
                 lo = end + 1 - length - offset - errors
-                windows.setdefault(k, []).append((max(0, lo), lo + len(notice) + 2 * errors))
+                windows.setdefault(k, []).append((max(0, lo), lo + len(notice) + 2 * errors + whole_words))
         spans = []
         for k, own in windows.items():
-            notice, label, _, pattern = self.notices[k]
+            notice, label, _, is_phrase, pattern = self.notices[k]
             counted = word = 0
             for lo, hi in _united(own):
                 for m in pattern.finditer(joined, lo, hi):
@@ -98,9 +111,10 @@ class NoticeScanner:
                     at = m.start() + (m[0][:1] == " ")
                     word += joined.count(" ", counted, at)
                     counted = at
-                    spans.append((label, word - 1, word - 1 + found.count(" "), errors, 1 - errors / len(notice), found))
+                    span = (label, word - 1, word - 1 + found.count(" "), errors, 1 - errors / len(notice), found)
+                    spans.append((is_phrase, -span[4], -len(found), span))
         best: list[tuple] = []
-        for span in sorted(spans, key=lambda s: (-s[4], -len(s[5]), s)):  # of overlapping notices the most similar one counts
+        for *_, span in sorted(spans):  # of overlapping notices the most similar one counts, and any before a phrase
             k = bisect(best, span[1], key=lambda s: s[1])
             if (not k or best[k - 1][2] < span[1]) and (k == len(best) or span[2] < best[k][1]):
                 best.insert(k, span)
@@ -135,7 +149,7 @@ def license_notices(
     smallest and greatest start, from 0, null if none), ``base_labels``, ``labels``
     (those of notices too; both sorted and joined by commas), ``score`` (similarity of
     the best match, 1 for an exact phrase, 0 without any) and ``spans`` (the notices
-    found, with their words, errors and wording). A null text counts as empty.
+    and long phrases found, with their words, errors and wording). A null text counts as empty.
     """
     ship_package(documents.sparkSession)
     args = (tuple(phrases.items()), tuple(notices.items()), letters_per_error)

@@ -198,3 +198,14 @@ def test_revisits_find_the_latest_earlier_response(spark):
 def test_misspelt_notice_whose_words_repeat():
     scanner = licenses.NoticeScanner({}, {"na na na na hey": "song"}, letters_per_error=4)
     assert scanner.scan("nx nx na na hey")[3] == [("song", 0, 4, 2, 1 - 2 / 15, "nx nx na na hey")]
+
+
+def test_misspelt_phrases_in_any_wording():
+    scanner = licenses.NoticeScanner(licenses.PHRASES, licenses.NOTICES, letters_per_error=12)
+    found = lambda text: [(label, errors) for label, _, _, errors, _, _ in scanner.scan(text)[3]]
+    assert found("distributed under the GNU General Public Licence") == [("gpl", 1)]
+    assert found("under the terms of the GNU Genral Public Licence, v2") == [("gpl", 2)]
+    assert found("Licensed under the Apache Licence") == [("apache", 1)] and found("The MIT Licence (MIT)") == [("mit", 1)]
+    assert found("Licenced under the Apache License, version 2.0") == [("apache-2.0", 1)]
+    assert not any(map(found, ["permit license", "a git license", "it license", "emit license", "apache lice"]))
+    assert scanner.scan("The MIT Licence")[1:3] == ([], set())
