@@ -95,24 +95,25 @@ class NoticeScanner:
         return len(words), starts, labels, self._spans(joined.decode("utf-8", "surrogatepass"))
 
     def _spans(self, joined: str) -> list[tuple]:
-        windows: dict[int, list[tuple[int, int]]] = {}
+        windows: dict[int, set[tuple[int, int]]] = {}
         for end, (length, owners) in self.seeds.iter(joined):
             for k, offset in owners:
                 notice, _, errors, whole_words, _ = self.notices[k]
                 lo = end + 1 - length - offset - errors
-                windows.setdefault(k, []).append((max(0, lo), lo + len(notice) + 2 * errors + whole_words))
+                windows.setdefault(k, set()).add((max(0, lo), lo + len(notice) + 2 * errors + whole_words))
         spans = []
         for k, own in windows.items():
             notice, label, _, is_phrase, pattern = self.notices[k]
             counted = word = 0
-            for lo, hi in _united(own):
-                for m in pattern.finditer(joined, lo, hi):
-                    errors, found = sum(m.fuzzy_counts), m[0].strip()
-                    at = m.start() + (m[0][:1] == " ")
-                    word += joined.count(" ", counted, at)
-                    counted = at
-                    span = (label, word - 1, word - 1 + found.count(" "), errors, 1 - errors / len(notice), found)
-                    spans.append((is_phrase, -span[4], -len(found), span))
+            # A window has room for one notice, so a better copy beside it hides none.
+            matches = {m.span(): m for lo, hi in own if (m := pattern.search(joined, lo, hi))}
+            for _, m in sorted(matches.items()):
+                errors, found = sum(m.fuzzy_counts), m[0].strip()
+                at = m.start() + (m[0][:1] == " ")
+                word += joined.count(" ", counted, at)
+                counted = at
+                span = (label, word - 1, word - 1 + found.count(" "), errors, 1 - errors / len(notice), found)
+                spans.append((is_phrase, -span[4], -len(found), span))
         best: list[tuple] = []
         for *_, span in sorted(spans):  # of overlapping notices the most similar one counts, and any before a phrase
             k = bisect(best, span[1], key=lambda s: s[1])
@@ -121,17 +122,6 @@ class NoticeScanner:
         return best
 
 
-def _united(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The same stretches of text in order, overlapping ones joined."""
-    united: list[tuple[int, int]] = []
-    for lo, hi in sorted(windows):
-        if united and lo <= united[-1][1]:
-            united[-1] = (united[-1][0], max(united[-1][1], hi))
-        else:
-            united.append((lo, hi))
-    return united
-
-
 @lru_cache(4)
 def _scanner(phrases: tuple, notices: tuple, letters_per_error: int) -> NoticeScanner:
     return NoticeScanner(dict(phrases), dict(notices), letters_per_error)

@@ -209,3 +209,11 @@ def test_misspelt_phrases_in_any_wording():
     assert found("Licenced under the Apache License, version 2.0") == [("apache-2.0", 1)]
     assert not any(map(found, ["permit license", "a git license", "it license", "emit license", "apache lice"]))
     assert scanner.scan("The MIT Licence")[1:3] == ([], set())
+
+
+def test_notices_back_to_back_are_all_found():
+    scanner = licenses.NoticeScanner(licenses.PHRASES, licenses.NOTICES, letters_per_error=12)
+    wrong, right = "released under the mit licence", "released under the mit license"
+    for copies in ([wrong, right], [right, wrong], [wrong, wrong, right, wrong]):
+        spans = scanner.scan(" ".join(copies))[3]
+        assert [(s[1], s[2], s[3], s[5]) for s in spans] == [(5 * i, 5 * i + 4, int(c == wrong), c) for i, c in enumerate(copies)]
