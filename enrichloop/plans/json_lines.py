@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.operators.routing import key_facts
 from enrichloop.plans.common import resolver, seed
+from enrichloop.plans.storage import written
 from enrichloop.session import run_dir
 from enrichloop.sources.json_lines import parse_event_lines
 from enrichloop.sources.tables import read_table
@@ -17,8 +18,7 @@ def _parsed(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Parse once, write good and bad lines in one pass, and read them back."""
     parsed = parse_event_lines(read_table(spark, folder, "event_lines"))
     state = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantined"))
-    parsed.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{out}/lines")
-    return spark.read.parquet(f"{out}/lines")
+    return written(parsed.withColumn("state", state), f"{out}/lines", ["state"])
 
 
 def ingest_json_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

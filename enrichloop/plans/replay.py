@@ -28,7 +28,7 @@ from enrichloop.plans.common import (
     valid_rows,
     with_ctes,
 )
-from enrichloop.plans.storage import write_partitions
+from enrichloop.plans.storage import write_partitions, written
 from enrichloop.session import run_dir
 
 ROUTED_SQL = with_ctes(EVENTS_CTE, SEED_CTE, REPLIES_CTE, ROUTED_CTE)
@@ -82,8 +82,7 @@ class Replay:
             F.when(F.col("seeded"), F.col("seed_lng")).otherwise(F.col("res_lng")).alias("lng"),
             "seeded", reason.alias("reason"), state.alias("state"),
         )
-        out.write.mode("overwrite").partitionBy("state").parquet(f"{self.out}/events")
-        return self.table("events")
+        return written(out, f"{self.out}/events", ["state"])
 
     def write_requests_all(self) -> None:
         """One request per unseeded key, sent at its first event."""
@@ -329,7 +328,7 @@ def sink_enriched_by_day(spark: SparkSession, folder: str, cfg: EnrichConfig = D
         utc_day("ts").alias("day"), "seq", "address", "eventtype", "lat", "lng"
     )
     write_partitions(enriched, target, ["day"])
-    return spark.read.parquet(target).select("day", "seq", "address", "eventtype", "lat", "lng")
+    return spark.read.schema(enriched.schema).parquet(target).select(*enriched.columns)
 
 
 SINK_ENRICHED_BY_DAY_SQL = ROUTED_SQL + """
@@ -341,6 +340,8 @@ FROM routed WHERE route <> 'unresolved'
 def pending_expiry(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
     """Events parked for good and older than the maximum wait move to an expired output.
 
+    One pass writes them to ``parked/state=expired`` and the others, the new
+    pending table, to ``parked/state=parked``.
     ``now`` is the greatest event time seen, i.e. the final event-time
     watermark with no allowed lateness.
     """
@@ -349,16 +350,10 @@ def pending_expiry(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT
     parked = run.routed.where(F.col("route") == "unresolved")
     expired_at = to_micros("ts") + F.lit(cfg.pending_max_wait_us)
     state = F.when(expired_at <= F.lit(now_us), F.lit("expired")).otherwise(F.lit("parked"))
-    parked.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(
-        f"{run.out}/pending_split"
-    )
-    split = run.table("pending_split")
-    split.where(F.col("state") == "parked").drop("state").write.mode("overwrite").parquet(f"{run.out}/pending")
-    expired = split.where(F.col("state") == "expired").select(
+    split = written(parked.withColumn("state", state), f"{run.out}/parked", ["state"])
+    return split.where(F.col("state") == "expired").select(
         "seq", "address", "eventtype", "ts", from_micros(expired_at).alias("expired_at")
     )
-    _write(expired, f"{run.out}/expired")
-    return run.table("expired")
 
 
 PENDING_EXPIRY_SQL = ROUTED_SQL + """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.operators.asof import asof_match
-from enrichloop.operators.keyed import join_to_keys
+from enrichloop.operators.keyed import join_to_keys, stored_keys
 from enrichloop.plans.common import EVENTS_CTE, SEED_CTE, changelog, events, raw_events, seed, with_ctes
 from enrichloop.plans.storage import publish_snapshot, read_current_snapshot
 from enrichloop.session import run_dir
@@ -46,7 +46,7 @@ def _released(spark: SparkSession, folder: str, parked: DataFrame) -> DataFrame:
     return matched.where(F.col("match").isNotNull()).select(
         "seq", "ts", "address", "eventtype",
         F.col("match.lat").alias("lat"), F.col("match.lng").alias("lng"),
-        F.col("match.seq").alias("response_seq"),
+        F.col("match.seq").alias("response_seq"), F.col("match.ts").alias("response_ts"),
     )
 
 
@@ -64,7 +64,7 @@ def resolve_pending(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAUL
     released = spark.read.parquet(f"{out}/released")
     parked.join(released.select("seq"), "seq", "left_anti").write.mode("overwrite").parquet(f"{out}/pending")
     cache = released.groupBy(F.col("address").alias("key")).agg(
-        F.min_by(F.struct("lat", "lng"), F.struct("ts", "response_seq")).alias("c")
+        F.max_by(F.struct("lat", "lng"), F.struct("response_ts", "response_seq")).alias("c")
     )
     cache.select("key", "c.lat", "c.lng").write.mode("overwrite").parquet(f"{out}/cache_delta")
     return released.select("seq", "address", "eventtype", "lat", "lng", "response_seq")
@@ -128,21 +128,19 @@ WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.key = p.address AND u.ts >= p.t
 """
 
 
-def sink_cache_upsert(spark: SparkSession, folder: str, snapshot_root: str | None = None) -> DataFrame:
-    """Merge usable responses for requested keys into the cache as upserts.
+def sink_cache_upsert(
+    spark: SparkSession, folder: str, snapshot_root: str | None = None, cfg: EnrichConfig = DEFAULT
+) -> DataFrame:
+    """Merge the responses that released a parked event into the cache as upserts.
 
     Per key the write with the greatest ts wins; on equal ts a response beats
     a changelog row, then the greater seq wins. The merged table is published
     as a new snapshot; re-running the same input publishes the same rows.
     """
     root = snapshot_root or f"{run_dir(spark, 'sink_cache_upsert')}/cache"
-    asked = (
-        raw_events(spark, folder)
-        .where(F.col("eventtype").isNotNull() & F.col("address").isNotNull())
-        .select(F.col("address").alias("key"))
-        .distinct()
-    )
-    answers = usable_responses(spark, folder).join(asked, "key", "left_semi").select(
+    _, parked = _split_by_seed(spark, folder, cfg)
+    releasing = stored_keys(_released(spark, folder, parked).select(F.col("response_seq").alias("seq")).distinct())
+    answers = usable_responses(spark, folder).join(releasing, "seq", "left_semi").select(
         "key", "lat", "lng", F.lit(False).alias("deleted"), "ts", "seq", F.lit(1).alias("prio"),
         F.lit("response").alias("origin"),
     )
@@ -157,12 +155,10 @@ def sink_cache_upsert(spark: SparkSession, folder: str, snapshot_root: str | Non
     return read_current_snapshot(spark, root)
 
 
-SINK_CACHE_UPSERT_SQL = """
-WITH asked AS (SELECT DISTINCT address FROM geo_events WHERE eventtype IS NOT NULL AND address IS NOT NULL),
+SINK_CACHE_UPSERT_SQL = with_ctes(EVENTS_CTE, SEED_CTE, USABLE_RESPONSES_CTE, PARKED_CTE) + """,
 w AS (
-  SELECT key, lat, lng, false AS deleted, ts, seq, 1 AS prio, 'response' AS origin
-  FROM (SELECT DISTINCT * FROM geo_responses)
-  WHERE lat IS NOT NULL AND lng IS NOT NULL AND key IN (SELECT address FROM asked)
+  SELECT DISTINCT u.key, u.lat, u.lng, false AS deleted, u.ts, u.seq, 1 AS prio, 'response' AS origin
+  FROM parked p ASOF JOIN usable u ON p.address = u.key AND p.ts <= u.ts
   UNION ALL
   SELECT key, lat, lng, deleted, ts, seq, 0 AS prio, 'changelog' AS origin FROM cache_changelog)
 SELECT key, lat, lng, ts, origin FROM (

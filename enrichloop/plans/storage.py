@@ -10,6 +10,7 @@ retried batch replaces what an earlier attempt wrote.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,11 +74,8 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def write_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` as Parquet and return its row count, observed during the write itself."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
-    seen = Observation("rows_written")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(seen.get["rows"])
+def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` and read it back under its own schema, which holds for an empty table too."""
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,7 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from enrichloop.schemas import TABLES
@@ -20,6 +21,8 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, np.generic):
+        v = v.item()
     if v is None:
         return None
     if isinstance(v, float):

@@ -2,8 +2,6 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
-
 from enrichloop.streaming import answers
 from tests.oracle import check
 
@@ -48,10 +46,8 @@ def test_outcomes_equal_a_replay_record_by_record(spark):
 
 
 def test_whole_tables(spark, data_dir, odd_dir):
-    sql = f"SELECT * REPLACE (response_seq::DOUBLE AS response_seq) FROM ({answers.ENRICH_STREAM_RESPONSES_SQL})"
     for folder in (data_dir, odd_dir):
-        rows = answers.enrich_stream_responses(spark, folder)
-        check(rows.withColumn("response_seq", F.col("response_seq").cast("double")), folder, sql)
+        check(answers.enrich_stream_responses(spark, folder), folder, answers.ENRICH_STREAM_RESPONSES_SQL)
 
 
 def test_every_event_has_one_outcome_also_after_a_restart(spark, odd_dir, tmp_path):
