@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from enrichloop.llm import licenses, mixing, pieces, quality, simhash, sketches, surrogates, token_counts, vectors
+from enrichloop.llm import byte_pairs, licenses, mixing, pieces, quality, simhash, sketches, surrogates, token_counts, vectors
 
 #: Texts that score below this are taken for noise.
 LEAST_QUALITY = 0.3
@@ -74,3 +74,14 @@ def token_budgets(spark: SparkSession, folder: str) -> DataFrame:
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with surrogates in place of personal data."""
     return surrogates.replace_personal_data(_table(spark, folder, "documents"), EXAMPLE_SECRET).select("doc_id", "text", "n_replaced")
+
+
+def byte_pair_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-pair tokens of every document, and what decoding them gives, as digests to compare corpora by."""
+    coded = byte_pairs.decode_documents(byte_pairs.encode_documents(_table(spark, folder, "documents").select("doc_id", "text")))
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
