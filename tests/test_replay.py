@@ -120,7 +120,7 @@ def test_sink_by_day_rerun_is_idempotent_and_replaces_only_written_days(spark, o
 
 def test_pending_expiry_moves_events_out_of_pending(spark, odd_dir):
     expired = replay.pending_expiry(spark, odd_dir)
-    parked = expired.inputFiles()[0].split("/state=expired/")[0]
+    parked = expired.inputFiles()[0].split("/state=")[0]
     pending = spark.read.parquet(f"{parked}/state=parked")
     expired_seqs = {r.seq for r in expired.select("seq").collect()}
     pending_seqs = {r.seq for r in pending.select("seq").collect()}
