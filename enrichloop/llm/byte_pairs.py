@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 WHITE = "\t-\r \x85\xa0  -     　"
 PART = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: Parts remembered per worker: none above this length, and so many characters in all.
-LONGEST_KEPT, KEPT_CHARACTERS = 64, 1 << 24
+LONGEST_KEPT, KEPT_CHARACTERS = 64, 1 << 20
 
 
 def byte_characters() -> list[str]:
@@ -69,36 +70,28 @@ class BytePairCodec:
         for name, rank in self.library.get_vocab().items():
             table[rank] = b"".join(map(of_byte.__getitem__, name))
         self.tokens = pa.array(table, pa.large_binary())
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known: dict[str, bytes] = {}
         self.kept = 0
 
-    def _look_up(self, parts: set[str]) -> dict[str, tuple[bytes, bytes]]:
-        """Ids and starts of each part, as the bytes of 32-bit integers."""
-        new = [p for p in parts if p not in self.known]
-        coded = self.library.encode_batch(new, add_special_tokens=False)
-        found = {p: (np.array(e.ids, "<i4").tobytes(), np.array([a for a, _ in e.offsets], "<i4").tobytes()) for p, e in zip(new, coded)}
-        long = {p: v for p, v in found.items() if len(p) > LONGEST_KEPT}
+    def encode_ids(self, text: str | None) -> bytes:
+        """Token ids as the bytes of 32-bit integers."""
+        parts = PART.findall(text or "")
+        new = [p for p in set(parts) if p not in self.known]
+        coded = {p: np.array(e.ids, "<i4").tobytes() for p, e in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False))}
+        found = b"".join([self.known.get(p) or coded[p] for p in parts])
         if self.kept > KEPT_CHARACTERS:
-            found |= {p: self.known[p] for p in parts if p in self.known}
             self.known, self.kept = {}, 0
-        short = {p: v for p, v in found.items() if p not in long}
+        short = {p: ids for p, ids in coded.items() if len(p) <= LONGEST_KEPT}
         self.known |= short
         self.kept += sum(map(len, short))
-        return self.known | long if long else self.known
+        return found
 
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
+    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """Token ids, and the character at which each token starts; tokens that split one share its place."""
         parts = PART.findall(text or "")
-        at = self._look_up(set(parts))
-        found = [at[p] for p in parts]
-        starts = np.frombuffer(b"".join(s for _, s in found), "<i4")
-        before = np.cumsum([0, *map(len, parts)])[:-1]
-        return b"".join(i for i, _ in found), (starts + np.repeat(before, [len(s) // 4 for _, s in found])).astype("<i4").tobytes()
-
-    def encode_ids(self, text: str | None) -> bytes:
-        parts = PART.findall(text or "")
-        at = self._look_up(set(parts))
-        return b"".join([at[p][0] for p in parts])
+        coded = self.library.encode_batch(parts, add_special_tokens=False)
+        before = accumulate(map(len, parts), initial=0)
+        return [i for e in coded for i in e.ids], [at + a for at, e in zip(before, coded) for a, _ in e.offsets]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null for a null list."""
@@ -148,7 +141,7 @@ def encode_documents(
     @F.arrow_udf("struct<ids array<int>, starts array<int>>")
     def both(texts: pa.Array) -> pa.Array:
         rows = [codec(path, pattern).encode(t) for t in texts.to_pylist()]
-        return pa.StructArray.from_arrays([_lists(r[0] for r in rows), _lists(r[1] for r in rows)], ["ids", "starts"])
+        return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], pa.list_(pa.int32())) for k in (0, 1)], ["ids", "starts"])
 
     if not starts:
         return documents.withColumn("token_ids", ids(text))

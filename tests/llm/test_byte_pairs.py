@@ -33,8 +33,8 @@ def test_ids_equal_those_of_the_library(text):
 def test_starts_point_at_the_characters_of_tokens():
     codec, reference = byte_pairs.codec(byte_pairs.default_file()), library()
     for text in TEXTS[:-1]:
-        tokens, starts = (memoryview(b).cast("i").tolist() for b in codec.encode(text))
-        assert (tokens, starts) == (reference.encode_ordinary(text), reference.decode_with_offsets(tokens)[1])
+        tokens = reference.encode_ordinary(text)
+        assert codec.encode(text) == (tokens, reference.decode_with_offsets(tokens)[1])
 
 
 def test_forgetting_parts_changes_nothing(monkeypatch):
