@@ -5,9 +5,9 @@ visible character of its own; decoding turns that table round. A file of ranks h
 no list of merges: a token may come from any two tokens that make it up, and the
 lowest rank merges first.
 
-A text is cut before white space, where no match of the split pattern can reach
-across, and each distinct part is encoded once per worker. So the length of a text
-doesn't matter, only that of its longest stretch without white space.
+A text is cut before white space and after plain words, where no match of the split
+pattern can reach across, and frequent parts are encoded once per worker. So the
+length of a text doesn't matter, only that of its longest stretch without white space.
 """
 
 from __future__ import annotations
@@ -31,9 +31,11 @@ from enrichloop.session import ship_package
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: All characters that Unicode counts as white space.
 WHITE = "\t-\r \x85\xa0  -     　"
-PART = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+#: Letters in every version of Unicode, and what surely ends a run of them.
+LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
+PART = re.compile(f"[{WHITE}]*(?:[{LETTERS}]+(?=[{SIGNS}{WHITE}])|[^{WHITE}]+)|[{WHITE}]+")
 #: Parts remembered per worker: none above this length, and so many characters in all.
-LONGEST_KEPT, KEPT_CHARACTERS = 64, 1 << 20
+LONGEST_KEPT, KEPT_CHARACTERS = 64, 1 << 22
 
 
 def byte_characters() -> list[str]:
@@ -50,7 +52,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class BytePairCodec:
-    """Encodes and decodes with one file of ranks; ``pattern`` must end a match before white space that follows other characters."""
+    """Encodes and decodes with one file of ranks; ``pattern`` must end a match where letters end and before white space that follows other characters."""
 
     def __init__(self, path: str, pattern: str):
         ranks = read_ranks(path)
@@ -76,15 +78,17 @@ class BytePairCodec:
     def encode_ids(self, text: str | None) -> bytes:
         """Token ids as the bytes of 32-bit integers."""
         parts = PART.findall(text or "")
-        new = [p for p in set(parts) if p not in self.known]
-        coded = {p: np.array(e.ids, "<i4").tobytes() for p, e in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False))}
-        found = b"".join([self.known.get(p) or coded[p] for p in parts])
-        if self.kept > KEPT_CHARACTERS:
-            self.known, self.kept = {}, 0
-        short = {p: ids for p, ids in coded.items() if len(p) <= LONGEST_KEPT}
-        self.known |= short
-        self.kept += sum(map(len, short))
-        return found
+        found = list(map(self.known.get, parts))
+        if None in found:
+            new = list({p for p, ids in zip(parts, found) if ids is None})
+            coded = {p: np.array(e.ids, "<i4").tobytes() for p, e in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False))}
+            found = [ids or coded[p] for p, ids in zip(parts, found)]
+            if self.kept > KEPT_CHARACTERS:
+                self.known, self.kept = {}, 0
+            short = {p: ids for p, ids in coded.items() if len(p) <= LONGEST_KEPT}
+            self.known |= short
+            self.kept += sum(map(len, short))
+        return b"".join(found)
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """Token ids, and the character at which each token starts; tokens that split one share its place."""
