@@ -35,7 +35,7 @@ WHITE = "\t-\r \x85\xa0  -     　"
 LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-/:-@\[-`{-~"
 PART = re.compile(f"[{WHITE}]*(?:[{LETTERS}]+(?=[{SIGNS}{WHITE}])|[^{WHITE}]+)|[{WHITE}]+")
 #: Parts remembered per worker: none above this length, and so many characters in all.
-LONGEST_KEPT, KEPT_CHARACTERS = 64, 1 << 22
+LONGEST_KEPT, KEPT_CHARACTERS = 64, 1 << 23
 
 
 def byte_characters() -> list[str]:
