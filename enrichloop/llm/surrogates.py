@@ -17,8 +17,12 @@ from enrichloop.llm.storage import stored
 
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Signor|г-н|господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|г-жа|госпожа"
-NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.?\x20\p{{Lu}}[\p{{L}}'-]+(?:\x20\p{{Lu}}[\p{{L}}'-]+)?"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}"
+#: Forms of address that say nothing about gender.
+NEUTRAL = "Dr|Prof|Doktor|Professor"
+TITLE = f"{MALE}|{FEMALE}|{NEUTRAL}"
+NAME = rf"(?<!\p{{L}})(?:{TITLE})\.?\x20\p{{Lu}}[\p{{L}}'-]+(?:\x20\p{{Lu}}[\p{{L}}'-]+)?"
+#: A host name has at most 253 characters. No pattern repeats a group without a bound: each repetition takes room on the stack.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,24}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 SECRET = r"(?<![0-9A-Za-z])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|[0-9a-f]{32,64})(?![0-9A-Za-z])"
 GAP = r"[ ./\u00A0\u202F\u2011-]?"
@@ -34,8 +38,8 @@ PHONE = rf"(?<![\p{{L}}\d])(?:{ABROAD}|{LOCAL}|{AREA})|\+\d{{8,15}}(?!\d)"
 NUMBER = r"(?<![\p{L}\d])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{3}-\d{2}-\d{4}|\d{13,19}|[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?)(?![\p{L}\d])"
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, ADDRESS, NUMBER, PHONE, NAME))
 #: Texts without any of these hold no entity.
-INITIALS = "".join(sorted({title[0] for title in f"{MALE}|{FEMALE}".split("|")}))
-HINT = rf"(?=[@0-9{INITIALS}])(?:[@0-9]|(?:{MALE}|{FEMALE})\.?\x20\p{{Lu}})"
+INITIALS = "".join(sorted({title[0] for title in TITLE.split("|")}))
+HINT = rf"(?=[@0-9{INITIALS}])(?:[@0-9]|(?:{TITLE})\.?\x20\p{{Lu}})"
 
 HEX = "0123456789abcdef"
 LATIN = ("bdfgklmnprstvzhj", "aeiouaeiouaeioua")
@@ -142,10 +146,23 @@ class Surrogates:
         )
 
 
-def entities(text: str) -> Column:
+def entities(text: str, pattern: Column | None = None) -> Column:
     """All entities of a text in order; empty for null."""
     none = F.array().cast("array<string>")
-    return F.when(F.col(text).rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(none)
+    return F.when(F.col(text).rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY) if pattern is None else pattern, F.lit(0))).otherwise(none)
+
+
+def names_of(text: str) -> Column:
+    """The names that follow a form of address, each split into words; empty for most texts."""
+    titled = F.regexp_extract_all(text, F.lit(NAME), F.lit(0))
+    return F.when(F.col(text).rlike(f"(?:{TITLE})\\.?\\x20\\p{{Lu}}"), F.transform(titled, lambda n: F.split(n, " "))).otherwise(F.array().cast("array<array<string>>"))
+
+
+def pattern_with(names: Column) -> Column:
+    """The pattern of all entities, and of later mentions of the names by a single word."""
+    words = F.filter(F.array_distinct(F.flatten(F.transform(names, lambda n: F.slice(n, 2, 9)))), lambda w: F.length(w) > 2)
+    mention = F.concat(F.lit(f"{ENTITY}|(?<![\\p{{L}}\\d])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\d])"))
+    return F.when(F.size(words) > 0, mention).otherwise(F.lit(ENTITY))
 
 
 def distinct_surrogates(documents: DataFrame, secret: str, text: str = "text") -> Surrogates:
@@ -165,14 +182,23 @@ def replace_personal_data(documents: DataFrame, secret: str, text: str = "text")
     """Replace every entity in column ``text``; add ``n_replaced``, their number.
 
     Entities are e-mail and network addresses, telephone, card, account and identity
-    numbers, secrets, and names after a form of address. Texts without any, null
-    and empty ones among them, stay as they are. All other columns are kept; one
+    numbers, secrets, and names after a form of address with their later mentions in the
+    same text, also by one word. Texts without any, null and empty ones among them, stay as they are. All other columns are kept; one
     named ``n_replaced`` is replaced.
     """
     surrogate = distinct_surrogates(documents, secret, text)
-    between = F.split(text, ENTITY, -1)
+    known = documents.withColumn("_names", names_of(text)).withColumn("_pattern", pattern_with(F.col("_names")))
+
+    def replaced(value: Column) -> Column:
+        """A single word takes its place in the surrogate of the name that it belongs to."""
+        name = F.get(F.filter("_names", lambda n: F.array_contains(F.slice(n, 2, 9), value)), F.lit(0))
+        word = lambda n: F.element_at(F.split(surrogate.name(F.array_join(n, " ")), " "), F.array_position(n, value).cast("int"))
+        return F.when(name.isNotNull(), _let(name, word)).otherwise(surrogate(value))
+
+    between = F.split(text, F.col("_pattern"), -1)
     joined = lambda found: F.array_join(
-        F.flatten(F.zip_with(between, F.transform(found, surrogate), lambda t, s: F.array(t, F.coalesce(s, F.lit(""))))), ""
+        F.flatten(F.zip_with(between, F.transform(found, replaced), lambda t, s: F.array(t, F.coalesce(s, F.lit(""))))), ""
     )
-    found = documents.withColumn("n_replaced", F.size(entities(text)))
-    return found.withColumn(text, F.when(F.col("n_replaced") > 0, joined(entities(text))).otherwise(F.col(text)))
+    found = known.withColumn("n_replaced", F.size(entities(text, F.col("_pattern"))))
+    changed = F.when(F.col("n_replaced") > 0, joined(entities(text, F.col("_pattern")))).otherwise(F.col(text))
+    return found.withColumn(text, changed).drop("_names", "_pattern")
