@@ -32,6 +32,13 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """``path``, which exists from now on, so that a stream can wait for its first file."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+    return path
+
+
 def committed_subfolders(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of folders below ``root`` starting with ``prefix`` whose write committed."""
     fs, jroot = _fs(spark, root)
