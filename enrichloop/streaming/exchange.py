@@ -10,8 +10,7 @@ neither has anything left to read.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from enrichloop.plans.common import EVENTS_CTE, REPLIES_CTE, ROUTED_CTE, SEED_CT
 from enrichloop.plans.storage import make_folder
 from enrichloop.session import run_dir, stream_state_partitions
 from enrichloop.sources.tables import table_path
-from enrichloop.streaming.parking import RECORD, STATE_STORE, parked_events, parking
+from enrichloop.streaming.parking import RECORD, keyed_state_store, parked_events, parking
 from enrichloop.streaming.seen import first_deliveries
 from enrichloop.streaming.sources import event_stream
 
@@ -33,18 +32,6 @@ ANSWER = "topic string, key string, lat double, lng double, error string"
 AFTER_ALL_EVENTS = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
 
-@contextmanager
-def keyed_state_store(spark: SparkSession) -> Iterator[None]:
-    """Start a query on the state store that keyed state needs; the session's own setting is restored."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 class Exchange:
     """The topics and checkpoints of both programs, below ``root``."""
 

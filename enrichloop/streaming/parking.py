@@ -12,6 +12,7 @@ hot key never lies in one frame.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 import pandas as pd
@@ -20,14 +21,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from enrichloop.functions.time import from_micros, to_micros
-from enrichloop.session import ship_package
+from enrichloop.plans.common import EVENTS_CTE, SEED_CTE, with_ctes
+from enrichloop.session import ship_package, stream_state_partitions
+from enrichloop.streaming.seen import first_deliveries
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RECORD = "topic string, at long, seq long, address string, eventtype string, lat double, lng double"
 COLUMNS = ["topic", "at", "seq", "address", "eventtype", "lat", "lng"]
+#: Types that also hold for columns without any value.
+KINDS = {"address": object, "eventtype": object, "lat": float, "lng": float}
 FRAME_ROWS = 10_000
 
 
+@contextmanager
+def keyed_state_store(spark: SparkSession) -> Iterator[None]:
+    """Start a query on the state store that keyed state needs; the session's own setting is restored."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Parking(StatefulProcessor):
     """State of one key. Writes to the topics "enriched", "requests" and, without address or payload, "quarantine"."""
 
@@ -50,7 +67,7 @@ class Parking(StatefulProcessor):
             events = frame[frame["topic"] == "events"]
             bad = events["eventtype"].isna() | (key[0] is None)
             if bad.any():
-                yield events[bad].assign(topic="quarantine")[COLUMNS]
+                yield events[bad].assign(topic="quarantine")[COLUMNS].astype(KINDS)
                 events = events[~bad]
             if not seeded:
                 given = frame[frame["topic"] == "responses"]
@@ -84,7 +101,8 @@ class Parking(StatefulProcessor):
 
     def _enriched(self, key, at, seq, eventtype, position) -> pd.DataFrame:
         rows = pd.DataFrame({"at": list(at), "seq": list(seq), "eventtype": list(eventtype)})
-        return rows.assign(topic="enriched", address=key[0], lat=position[2], lng=position[3])[COLUMNS].astype({"lat": float, "lng": float})
+        rows = rows.assign(topic="enriched", address=key[0], lat=position[2], lng=position[3])[COLUMNS]
+        return rows.astype(KINDS)
 
     def close(self) -> None:
         pass
@@ -110,6 +128,22 @@ def parking(events: DataFrame, responses: DataFrame, seed: DataFrame) -> DataFra
     return asked.unionByName(given).groupBy("address").transformWithStateInPandas(Parking(), RECORD, "Append", "None", start)
 
 
+def run_parking(events: DataFrame, responses: DataFrame, seed: DataFrame, root: str) -> DataFrame:
+    """Read both streams to their present end and return all records written so far, by topic.
+
+    Called again with the same ``root``, it goes on from ``root``/checkpoint.
+    """
+    spark = events.sparkSession
+    rows = parking(first_deliveries(events.select("seq", "ts", "address", "eventtype")), responses, seed)
+    with stream_state_partitions(spark), keyed_state_store(spark):
+        query = (
+            rows.writeStream.format("parquet").option("path", f"{root}/topics").partitionBy("topic")
+            .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+        )
+    query.awaitTermination()
+    return spark.read.schema(RECORD).parquet(f"{root}/topics")
+
+
 def held_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """What a stopped stream holds per key, from its checkpoint alone.
 
@@ -135,3 +169,16 @@ def _state(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
     operators = spark.read.format("state-metadata").load(checkpoint).where(F.col("operatorProperties").contains(f'"stateName":"{name}"'))
     operator = operators.agg(F.max("operatorId")).first()[0]  # a row per state variable set of a query
     return spark.read.format("statestore").option("operatorId", operator).option("stateVarName", name).load(checkpoint)
+
+
+HELD_STATE_SQL = with_ctes(EVENTS_CTE, SEED_CTE) + """,
+e AS (SELECT * FROM events WHERE ts < TIMESTAMPTZ '2026-03-16 00:00:00+00'),
+f AS (SELECT address, min(ts) AS t0, count(*) AS n FROM e ANTI JOIN seed ON key = address GROUP BY address),
+r AS (
+  SELECT f.address, g.ts, g.lat, g.lng FROM f JOIN geo_responses g ON g.key = f.address AND g.ts >= f.t0
+  WHERE g.lat IS NOT NULL AND g.lng IS NOT NULL AND g.ts < TIMESTAMPTZ '2026-03-16 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY f.address ORDER BY g.ts, g.seq) = 1)
+SELECT key, 'cached' AS state, lat, lng, 0::BIGINT AS events, ts AS since FROM seed
+UNION ALL SELECT address, 'cached', lat, lng, 0, ts FROM r
+UNION ALL SELECT address, 'parked', NULL, NULL, n, t0 FROM f WHERE address NOT IN (SELECT address FROM r)
+"""

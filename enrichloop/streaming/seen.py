@@ -25,8 +25,9 @@ BITS, LANES = 1 << 16, 64
 class SeenNumbers(StatefulProcessor):
     """Passes each number of a lane once."""
 
-    def __init__(self, number: str, columns: list[str]):
+    def __init__(self, number: str, columns: list[str], texts: list[str]):
         self.number, self.columns = number, columns
+        self.kinds = dict.fromkeys(texts, object)  # a text column without any text would else count as numbers
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = handle.getValueState("seen", "bits binary")
@@ -39,7 +40,7 @@ class SeenNumbers(StatefulProcessor):
             place = (frame[self.number] // LANES % BITS).to_numpy()
             new = bits[place >> 3] >> (place & 7) & 1 == 0
             np.bitwise_or.at(bits, place[new] >> 3, (1 << (place[new] & 7)).astype(np.uint8))
-            yield frame.loc[new, self.columns]
+            yield frame.loc[new, self.columns].astype(self.kinds)
         self.seen.update((bits.tobytes(),))
 
     def close(self) -> None:
@@ -50,6 +51,7 @@ def first_deliveries(events: DataFrame, number: str = "seq") -> DataFrame:
     """The stream without rows whose number came before, however long ago. Numbers must not be null or negative."""
     ship_package(events.sparkSession)
     lane = F.struct((F.col(number) % LANES).alias("lane"), F.floor(F.col(number) / (LANES * BITS)).alias("block"))
+    texts = [name for name, kind in events.dtypes if kind == "string"]
     return events.withColumn("_lane", lane).groupBy("_lane").transformWithStateInPandas(
-        SeenNumbers(number, events.columns), events.schema, "Append", "None"
+        SeenNumbers(number, events.columns, texts), events.schema, "Append", "None"
     )

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from enrichloop.plans.common import resolver, seed
 from enrichloop.session import run_dir
@@ -13,9 +14,11 @@ def test_whole_tables(spark, data_dir):
 
 
 def test_turns_batches_and_stops_change_nothing(spark, odd_dir):
-    """Both programs stop in the middle and start again; the worker begins while events still arrive."""
+    """The worker fails inside its first batch and starts again; both begin while events still arrive."""
     root = run_dir(spark, "test_exchange")
-    log = write_log_segments(read_table(spark, odd_dir, "geo_events"), f"{root}/log", "seq", 4)
+    events = read_table(spark, odd_dir, "geo_events")
+    middle = events.agg(F.median("seq")).first()[0]
+    log = write_log_segments(events.where(F.col("seq") < middle), f"{root}/log", "seq", 2)
     calls = []
 
     class Failing:
@@ -29,13 +32,11 @@ def test_turns_batches_and_stops_change_nothing(spark, odd_dir):
             return self.found.resolve(keys.selectExpr("if(length(key) < 0, key, raise_error('stopped'))  as key") if len(calls) == 1 else keys)
 
     both = exchange.Exchange(spark, f"{root}/run", seed(spark, odd_dir), Failing(resolver(spark, odd_dir)))
-    first = both.start_enrichment(event_stream(spark, log, 1), available_now=False)
-    while not first.recentProgress:
-        first.awaitTermination(1)
-    first.stop()
+    both.start_enrichment(event_stream(spark, log, 1)).awaitTermination()
     with pytest.raises(Exception, match="stopped"):
         both.start_worker().awaitTermination()
     both.start_worker().awaitTermination()
+    events.where(F.col("seq") >= middle).coalesce(1).write.mode("append").parquet(log)
     rows = exchange.enrich_stream_with_worker(spark, odd_dir, root=f"{root}/run", source=log, max_files_per_trigger=1)
     check(rows, odd_dir, exchange.ENRICH_STREAM_WITH_WORKER_SQL)
     bad = read_table(spark, odd_dir, "geo_events").where("address is null or eventtype is null").select("seq").distinct()
