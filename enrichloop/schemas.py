@@ -83,6 +83,17 @@ LOOKUP_ATTEMPTS = T.StructType(
     ]
 )
 
+RECORD_SCHEMAS = T.StructType([T.StructField("schema_id", T.LongType()), T.StructField("definition", T.StringType())])
+
+VERSIONED_RECORDS = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("written_ts", T.TimestampType()),
+        T.StructField("schema_id", T.LongType()),
+        T.StructField("body", T.BinaryType()),
+    ]
+)
+
 TABLES = {
     "geo_events": GEO_EVENTS,
     "geo_responses": GEO_RESPONSES,
@@ -91,6 +102,8 @@ TABLES = {
     "record_log": RECORD_LOG,
     "event_lines": EVENT_LINES,
     "lookup_attempts": LOOKUP_ATTEMPTS,
+    "record_schemas": RECORD_SCHEMAS,
+    "versioned_records": VERSIONED_RECORDS,
 }
 
 # Lookup result of a resolver: one row per key asked.
