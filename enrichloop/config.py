@@ -29,6 +29,8 @@ class EnrichConfig:
     country_suffix: appended to an address to form the lookup query.
     cache_ttl: how long a filled cache entry serves (expiry jobs only).
     pending_max_wait: how long an event may stay parked before it expires.
+    allowed_lateness: how far a record may lie behind the newest one of its stream
+        and still be placed at its own time (streams with expiry only).
     state_partitions: partitions of streaming state (de-duplication, keyed
         state); None means the cluster's default parallelism. Fixed for the
         life of a checkpoint.
@@ -39,6 +41,7 @@ class EnrichConfig:
     country_suffix: str = ",Germany"
     cache_ttl: timedelta = timedelta(days=7)
     pending_max_wait: timedelta = timedelta(hours=48)
+    allowed_lateness: timedelta = timedelta(days=3)
     state_partitions: int | None = None
 
     @property
@@ -57,5 +60,9 @@ class EnrichConfig:
     def pending_max_wait_us(self) -> int:
         return micros(self.pending_max_wait)
 
+    @property
+    def allowed_lateness_us(self) -> int:
+        return micros(self.allowed_lateness)
+
 
 DEFAULT = EnrichConfig()

@@ -9,18 +9,41 @@ runs a second time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from enrichloop.plans.storage import remove
 from enrichloop.session import run_dir
 
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
-def stored_keys(table: DataFrame) -> DataFrame:
-    """``table``, written to the shared folder and read back."""
+
+def stored_keys(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """``table``, written to the shared folder and read back, by the session ``reader`` if given."""
     path = run_dir(table.sparkSession, "keys")
+    if (passing := _PASSING.get()) is not None:
+        passing.append(path)
     table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return (reader or table.sparkSession).read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored_keys`` writes within the block as soon as it ends.
+
+    For jobs that write their result within the block, micro-batches above all.
+    """
+    token = _PASSING.set([])
+    try:
+        yield
+    finally:
+        made = _PASSING.get()
+        _PASSING.reset(token)
+        for path in made:
+            remove(spark, path)
 
 
 def join_to_keys(big: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:

@@ -39,6 +39,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the same run made under a name of its own."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def committed_subfolders(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of folders below ``root`` starting with ``prefix`` whose write committed."""
     fs, jroot = _fs(spark, root)

@@ -20,8 +20,9 @@ from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.functions.time import to_micros
 from enrichloop.operators.asof import asof_match
 from enrichloop.operators.events import is_valid_event
-from enrichloop.operators.keyed import stored_keys
+from enrichloop.operators.keyed import passing_tables, stored_keys
 from enrichloop.plans.common import EVENTS_CTE, SEED_CTE, seed, with_ctes
+from enrichloop.plans.storage import written
 from enrichloop.session import run_dir
 from enrichloop.sources.tables import read_table_stream, table_path
 from enrichloop.streaming.sources import event_stream, landed
@@ -33,7 +34,8 @@ FOREVER = 1 << 61
 def cache_entries(events: DataFrame, responses: DataFrame, seed: DataFrame, ttl_us: int, wait_us: int) -> DataFrame:
     """Per ``address`` its cache entries over time: an array of (at, response_seq, lat, lng), oldest first.
 
-    Seed entries have no ``response_seq``. Events must not be earlier than the seed.
+    ``seed`` (key, ts, lat, lng) holds the entries to begin with; those that came from a response
+    name it in ``response_seq``. Events must not be earlier than the seed.
     """
     usable = responses.where("lat is not null and lng is not null").select("key", "ts", "seq", "lat", "lng").distinct()
     latest = asof_match(usable, events.select("address", "ts", "seq"), "key", "address").where("match is not null")
@@ -42,7 +44,8 @@ def cache_entries(events: DataFrame, responses: DataFrame, seed: DataFrame, ttl_
         F.struct(to_micros("ts").alias("at"), F.col("seq").alias("response_seq"), "lat", "lng").alias("entry"),
     )
     answers = stored_keys(answers.where(F.col("entry.at") < F.col("asked") + F.lit(wait_us)))
-    entry = F.struct(to_micros("ts").alias("at"), F.lit(None).cast("long").alias("response_seq"), "lat", "lng")
+    source = F.col("response_seq") if "response_seq" in seed.columns else F.lit(None).cast("long")
+    entry = F.struct(to_micros("ts").alias("at"), source.alias("response_seq"), "lat", "lng")
     seeded = stored_keys(seed.select(F.col("key").alias("address"), entry.alias("entry")))
     found, newest, how = seeded, seeded, "left"
     while True:
@@ -61,9 +64,13 @@ def settled(events: DataFrame, responses: DataFrame, seed: DataFrame, ttl_us: in
     (parked for ``wait_us`` or longer at the time of the latest event) and "parked".
     """
     events = events.select("seq", "ts", "address", "eventtype").distinct()
-    valid = events.where(is_valid_event())
-    entries = stored_keys(cache_entries(valid, responses, seed, ttl_us, wait_us))
-    newest = valid.agg(F.max(to_micros("ts")).alias("now"))
+    entries = stored_keys(cache_entries(events.where(is_valid_event()), responses, seed, ttl_us, wait_us))
+    return outcomes(events, entries, ttl_us, wait_us).drop("filled")
+
+
+def outcomes(events: DataFrame, entries: DataFrame, ttl_us: int, wait_us: int) -> DataFrame:
+    """As ``settled``, given the cache entries of every key; ``filled`` is when the used one was cached."""
+    newest = events.where(is_valid_event()).agg(F.max(to_micros("ts")).alias("now"))
     t = to_micros("ts")
     # An event comes before a response of the same instant.
     in_force = lambda e: ((e["at"] < t) | (e["response_seq"].isNull() & (e["at"] == t))) & (t < e["at"] + F.lit(ttl_us))
@@ -78,40 +85,28 @@ def settled(events: DataFrame, responses: DataFrame, seed: DataFrame, ttl_us: in
     )
     source = F.when(is_valid_event(), F.coalesce("hit", "release"))
     return placed.withColumns({"outcome": outcome, "source": source}).select(
-        "seq", "ts", "address", "eventtype", "source.lat", "source.lng", "outcome", "source.response_seq"
+        "seq", "ts", "address", "eventtype", "source.lat", "source.lng", "outcome", "source.response_seq",
+        F.col("source.at").alias("filled"),
     )
 
 
-def _run(spark: SparkSession, folder: str, root: str, cfg: EnrichConfig, ttl_us: int, wait_us: int) -> DataFrame:
-    """Take in both streams and write every outcome to a folder of its own."""
-    events = landed(event_stream(spark, table_path(folder, "geo_events")), f"{root}/events")
-    responses = landed(read_table_stream(spark, table_path(folder, "geo_responses"), "geo_responses"), f"{root}/responses")
-    rows = settled(events, responses, seed(spark, folder, cfg), ttl_us, wait_us)
-    rows.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/outcomes")
-    return spark.read.schema(rows.schema).parquet(f"{root}/outcomes")
-
-
 def enrich_stream_responses(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT, root: str | None = None) -> DataFrame:
     """Enriched events, each with its own payload, and the response that gave the coordinates.
 
-    Also writes one request per key, at its first parked event. Called again with
-    the same ``root``, it goes on from where the streams were.
+    Writes every outcome to a folder of its own, and one request per key, at its first
+    parked event. Called again with the same ``root``, it goes on from where the streams were.
     """
     root = root or run_dir(spark, "enrich_stream_responses")
-    rows = _run(spark, folder, root, cfg, FOREVER, FOREVER)
+    events = landed(event_stream(spark, table_path(folder, "geo_events")), f"{root}/events")
+    responses = landed(read_table_stream(spark, table_path(folder, "geo_responses"), "geo_responses"), f"{root}/responses")
+    with passing_tables(spark):
+        rows = written(settled(events, responses, seed(spark, folder, cfg)), f"{root}/outcomes", ["outcome"])
     parked = rows.where("outcome = 'parked' or response_seq is not null")
     parked.groupBy("address").agg(F.min("ts").alias("request_ts")).write.mode("overwrite").parquet(f"{root}/requests")
     enriched = rows.where("outcome in ('hit', 'released')")
     return enriched.select("seq", "address", "eventtype", "lat", "lng", F.col("outcome").alias("route"), "response_seq")
 
 
-def enrich_stream_expiry(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT, root: str | None = None) -> DataFrame:
-    """What became of every event when cache entries age out and parked events expire."""
-    root = root or run_dir(spark, "enrich_stream_expiry")
-    rows = _run(spark, folder, root, cfg, cfg.cache_ttl_us, cfg.pending_max_wait_us)
-    return rows.select("seq", "address", "eventtype", "lat", "lng", "outcome")
-
-
 ENRICH_STREAM_RESPONSES_SQL = with_ctes(EVENTS_CTE, SEED_CTE) + """,
 f AS (SELECT address, min(ts) AS t0 FROM events ANTI JOIN seed ON key = address GROUP BY address),
 r AS (

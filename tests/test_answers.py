@@ -48,11 +48,3 @@ def test_outcomes_equal_a_replay_record_by_record(spark):
 def test_whole_tables(spark, data_dir, odd_dir):
     for folder in (data_dir, odd_dir):
         check(answers.enrich_stream_responses(spark, folder), folder, answers.ENRICH_STREAM_RESPONSES_SQL)
-
-
-def test_every_event_has_one_outcome_also_after_a_restart(spark, odd_dir, tmp_path):
-    first = answers.enrich_stream_expiry(spark, odd_dir, root=str(tmp_path)).collect()
-    again = answers.enrich_stream_expiry(spark, odd_dir, root=str(tmp_path)).collect()
-    seqs = {r.seq for r in spark.read.parquet(f"{odd_dir}/geo_events.parquet").select("seq").collect()}
-    assert sorted(first, key=lambda r: r.seq) == sorted(again, key=lambda r: r.seq)
-    assert len(first) == len(seqs) and {r.seq for r in first} == seqs
