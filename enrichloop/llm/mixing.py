@@ -77,9 +77,11 @@ def source_cuts(sized: DataFrame, weights: DataFrame, max_repeats: int = 3) -> D
     return stored(budget.join(cut, F.col("source").eqNullSafe(F.col("s")), "left").drop("s", "words", "rest", "weight"), "mixing")
 
 
-def _taken() -> Column:
-    last = F.when(F.col("_draw") < F.col("cut"), F.col("_size")).when(F.col("_draw") == F.col("cut"), F.least("part", "_size"))
-    return F.col("repeats") * F.col("_size") + F.coalesce(last, F.lit(0))
+def _taken(cuts: str) -> Column:
+    """Words taken of a document; ``cuts`` is the column that holds its source's row of ``source_cuts``."""
+    cut = F.col(f"{cuts}.cut")
+    last = F.when(F.col("_draw") < cut, F.col("_size")).when(F.col("_draw") == cut, F.least(f"{cuts}.part", "_size"))
+    return F.col(f"{cuts}.repeats") * F.col("_size") + F.coalesce(last, F.lit(0))
 
 
 def mix_plan(
@@ -97,9 +99,9 @@ def mix_plan(
     """
     sized = _sized(documents, key, text, source, seed).select(F.col(key).alias("_key"), "_source", "_size", "_draw")
     sized = stored(sized, "mixing")
-    cuts = source_cuts(sized, weights, max_repeats)
-    rows = sized.join(cuts, F.col("_source").eqNullSafe(F.col("source")))
-    return rows.select(F.col("_key").alias(key), F.col("_size").alias("size"), "source_size", "target", _taken().alias("taken"))
+    cuts = source_cuts(sized, weights, max_repeats).select(F.struct("*").alias("_cuts"))
+    rows = sized.join(cuts, F.col("_source").eqNullSafe(F.col("_cuts.source")))
+    return rows.select(F.col("_key").alias(key), F.col("_size").alias("size"), "_cuts.source_size", "_cuts.target", _taken("_cuts").alias("taken"))
 
 
 def mix_documents(
@@ -113,8 +115,8 @@ def mix_documents(
     """
     sized = _sized(documents, key, text, source, seed)
     cuts = source_cuts(sized.select("_source", "_size", "_draw"), weights, max_repeats)
-    cuts = cuts.select(F.col("source").alias("_name"), "repeats", "cut", "part")
-    rows = sized.join(cuts, F.col("_source").eqNullSafe(F.col("_name"))).withColumn("_taken", _taken()).where("_taken > 0")
+    cuts = cuts.select(F.struct("source", "repeats", "cut", "part").alias("_cuts"))
+    rows = sized.join(cuts, F.col("_source").eqNullSafe(F.col("_cuts.source"))).withColumn("_taken", _taken("_cuts")).where("_taken > 0")
     copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))
     rows = rows.withColumn("_words", F.explode(F.transform(copies, lambda n: F.least(F.col("_size"), F.col("_taken") - (n - 1) * F.col("_size")))))
     pieces = F.split(text, f"(?<=[^{SPACE}])(?=[{SPACE}])")

@@ -27,6 +27,8 @@ SPACE = "▁"
 #: Text up to the next space; pieces hold spaces only in front, so none crosses such a border.
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 CACHED_SEGMENTS, CACHED_PAIRS = 1 << 18, 1 << 18
+#: Longer segments are encoded anew each time, so that the cache stays small in texts without spaces.
+CACHED_CHARACTERS = 48
 BPE = 2
 
 
@@ -64,7 +66,11 @@ class PieceCodec:
         self.automaton = scored_automaton(self.scores)
         self.inside = frozenset(p[i : i + 2] for p in self.scores for i in range(len(p) - 1))
         self.apart = lru_cache(CACHED_PAIRS)(self._apart)
-        self.segment = lru_cache(CACHED_SEGMENTS)(self._segment)
+        self.cached = lru_cache(CACHED_SEGMENTS)(self._segment)
+
+    def segment(self, text: str) -> tuple[int, ...]:
+        """Ids of the best segmentation of one segment."""
+        return self.cached(text) if len(text) <= CACHED_CHARACTERS else self._segment(text)
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces together gives back the two."""
@@ -82,7 +88,6 @@ class PieceCodec:
         return parts == [left, right]
 
     def _segment(self, text: str) -> tuple[int, ...]:
-        """Ids of the best segmentation of one segment."""
         inside = self.inside
         borders = [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in inside]
         if borders:  # which no piece crosses
@@ -119,7 +124,8 @@ class PieceCodec:
         if not text:
             return []
         marked = self.prefix + text.replace(" ", SPACE)
-        return [i for part in SEGMENT.findall(marked) for i in self.segment(part)]
+        cached, anew = self.cached, self._segment
+        return [i for part in SEGMENT.findall(marked) for i in (cached(part) if len(part) <= CACHED_CHARACTERS else anew(part))]
 
     def decode(self, ids) -> str:
         """The text of the ids; exact for texts without the character that stands for spaces."""

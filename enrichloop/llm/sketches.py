@@ -65,10 +65,12 @@ def merged(first: str, second: str, scale: int = SCALE) -> str:
 def containment(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of the smaller shingle set that the other contains.
 
-    Only texts without words have empty fingerprints; they count as unlike any text.
+    Only texts without words have empty fingerprints; they are like each other and unlike any
+    other text. A hash that stands in for a short text can't occur in the fingerprint of a
+    long one, so texts of fewer than some twenty words are only found in texts as short.
     """
     if not len(a) or not len(b):
-        return 0.0
+        return float(len(a) == len(b))
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
 
 

@@ -8,6 +8,7 @@ truncation and budgets are then look-ups.
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
@@ -22,6 +23,8 @@ from enrichloop.session import ship_package
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CACHED_WORDS, CACHED_PAIRS = 1 << 19, 1 << 18
+#: Longer words are counted anew each time, so that the cache stays small in texts without spaces.
+CACHED_CHARACTERS = 48
 
 
 def _byte_alphabet() -> list[str]:
@@ -31,11 +34,27 @@ def _byte_alphabet() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def require_supported(tokenizer: Tokenizer) -> None:
+    """Refuse files that prepare, split or merge texts in another way than ``PrefixCounter`` does."""
+    file = json.loads(tokenizer.to_str())
+    model, split = file["model"], file["pre_tokenizer"] or {}
+    if file["normalizer"]:
+        raise ValueError("tokenizer files that normalise text are not supported")
+    if split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True):
+        raise ValueError("only tokenizer files with the plain byte-level word pattern are supported")
+    others = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
+    if model["type"] != "BPE" or any(model.get(name) for name in others):
+        raise ValueError("only plain merge (BPE) vocabularies are supported")
+    if any(token[name] for token in file["added_tokens"] for name in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+
+
 class PrefixCounter:
     """Counts tokens of all prefixes of texts with the vocabulary of one tokenizer file."""
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
+        require_supported(tokenizer)
         self.model = tokenizer.model
         self.special = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.split = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
@@ -44,7 +63,7 @@ class PrefixCounter:
         self.vocabulary = frozenset(filter(whole, tokenizer.get_vocab(with_added_tokens=False)))
         self.longest = max(map(len, self.vocabulary))
         self.apart = lru_cache(CACHED_PAIRS)(self._apart)
-        self.word = lru_cache(CACHED_WORDS)(self._word)
+        self.cached = lru_cache(CACHED_WORDS)(self._word)
 
     def _apart(self, left: str, right: str) -> bool:
         return [t.value for t in self.model.tokenize(left + right)] == [left, right]
@@ -61,6 +80,9 @@ class PrefixCounter:
                     break
         return counts
 
+    def word(self, word: str) -> np.ndarray:
+        return self.cached(word) if len(word) <= CACHED_CHARACTERS else self._word(word)
+
     def _word(self, word: str) -> np.ndarray:
         """Counts after each character of a word, with every prefix split as a text of its own."""
         raw = word.encode("utf-8", "surrogatepass")
@@ -76,7 +98,8 @@ class PrefixCounter:
     def _plain(self, text: str) -> np.ndarray:
         """Counts after each character of a text without special strings."""
         words = WORDS.findall(text)
-        counts = [self.word(w) for w in words]
+        cached, anew = self.cached, self._word
+        counts = [cached(w) if len(w) <= CACHED_CHARACTERS else anew(w) for w in words]
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.cumsum(lengths) - lengths
         out = np.concatenate(counts)
@@ -117,7 +140,7 @@ def prefix_token_counts(documents: DataFrame, key: str = "doc_id", text: str = "
     """``key`` and ``counts``: element n + 1 is the exact token count of the first n characters.
 
     A null text counts as empty and has the single element 0. ``tokenizer_file`` is
-    read on the workers.
+    read on the workers; files that work in another way than plain byte-level BPE are refused.
     """
     ship_package(documents.sparkSession)
     path = tokenizer_file or default_file()

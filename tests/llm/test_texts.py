@@ -46,6 +46,11 @@ def test_mix_fills_every_target(spark):
     assert mixed.columns == rows.columns
     words = {r.doc_id: r.n for r in mixed.groupBy("doc_id").agg(F.sum(mixing.word_count("text")).alias("n")).collect()}
     assert words == {i: t for i, t in zip(got.doc_id, got.taken) if t}
+    names = ["part", "cut", "repeats", "target", "range"]
+    clashing = rows.select("*", *[F.lit(name).alias(name) for name in names])
+    mixed = mixing.mix_documents(clashing, weights)
+    assert mixed.columns == clashing.columns and mixed.select(names).distinct().collect() == [tuple(names)]
+    assert mixing.mix_plan(clashing, weights).count() == rows.count()
 
 
 def test_small_and_empty_mixes(spark):
@@ -82,6 +87,7 @@ def test_equal_short_texts_are_alike(spark):
     texts = ["Released under the MIT License.", "page not found", "All rights reserved.", "a b c", *(f"w{i}" for i in range(20))]
     got = sketches.compare_with_edited(documents(spark, [t for t in texts for _ in range(2)])).collect()
     assert all(r.near_next == (r.doc_id % 2) for r in got)
+    assert sketches.containment(sketches.sketch(""), sketches.sketch(None)) == 1 and sketches.containment(sketches.sketch(""), sketches.sketch("a")) == 0
 
 
 def test_merging_drops_a_hash_that_stood_in():

@@ -1,5 +1,6 @@
 """Token counts and piece encoding against the libraries that define them."""
 
+import json
 import os
 
 import pytest
@@ -50,6 +51,30 @@ def test_pieces_of_odd_texts(text):
     assert codec.encode(text) == codec.library.encode(text) and codec.decode(codec.encode(text)) == text
 
 
+@pytest.mark.parametrize("part,change", [
+    ("pre_tokenizer", {"type": "Sequence", "pretokenizers": [{"type": "Digits", "individual_digits": True}]}),
+    ("pre_tokenizer", {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True, "use_regex": True}),
+    ("normalizer", {"type": "Lowercase"}),
+])
+def test_other_kinds_of_tokenizer_files_are_refused(tmp_path, part, change):
+    with open(token_counts.default_file(), encoding="utf-8") as file:
+        settings_of_file = json.load(file)
+    path = tmp_path / "other.json"
+    path.write_text(json.dumps({**settings_of_file, part: change}), encoding="utf-8")
+    with pytest.raises(ValueError, match="supported"):
+        token_counts.PrefixCounter(str(path))
+
+
+def test_long_words_are_not_kept():
+    """Made-up paragraphs without spaces."""
+    counter, codec = token_counts.PrefixCounter(token_counts.default_file()), pieces.PieceCodec(pieces.default_file())
+    texts = ["".join(chr(0x4E00 + (n * 97 + i * 31) % 3000) for i in range(400)) for n in range(20)]
+    for text in texts:
+        assert counter.prefixes(text)[-1] > 0 and codec.encode(text) == codec.library.encode(text)
+    assert counter.cached.cache_info().currsize == 0
+    assert codec.cached.cache_info().currsize <= len({*"".join(texts)}) + 1  # characters and the leading space, no paragraph
+
+
 def best_score(scores, text):
     """Highest sum of scores of any segmentation, by trying every last piece."""
     best = [0.0]
