@@ -30,8 +30,7 @@ from enrichloop.plans.storage import exists, make_folder
 from enrichloop.session import run_dir, stream_state_partitions
 from enrichloop.sources.tables import read_table_stream, table_path
 from enrichloop.streaming.answers import FOREVER, cache_entries, outcomes
-from enrichloop.streaming.parking import keyed_state_store
-from enrichloop.streaming.seen import first_deliveries
+from enrichloop.streaming.seen import first_deliveries, keyed_state_store
 from enrichloop.streaming.sources import event_stream
 
 EVENT = ["seq", "ts", "address", "eventtype"]

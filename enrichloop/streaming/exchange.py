@@ -23,8 +23,8 @@ from enrichloop.plans.common import EVENTS_CTE, REPLIES_CTE, ROUTED_CTE, SEED_CT
 from enrichloop.plans.storage import make_folder
 from enrichloop.session import run_dir, stream_state_partitions
 from enrichloop.sources.tables import table_path
-from enrichloop.streaming.parking import RECORD, keyed_state_store, parked_events, parking
-from enrichloop.streaming.seen import first_deliveries
+from enrichloop.streaming.parking import RECORD, parked_events, parking
+from enrichloop.streaming.seen import first_deliveries, keyed_state_store
 from enrichloop.streaming.sources import event_stream
 
 ANSWER = "topic string, key string, lat double, lng double, error string"

@@ -12,8 +12,9 @@ parked event of the key. Per key, in time order:
   dropped and not cached;
 * a response with a null coordinate counts as not found and changes nothing.
 
-State per key is constant-size; a key's rows within one micro-batch are
-ordered in memory, so micro-batch size bounds that work.
+State per key is constant-size. Events of keys in the seed need no state: they meet
+the seed in a join and never pass through Python. The rows that another key has in one
+micro-batch are ordered in memory, so micro-batch size bounds that work.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ STATE_SCHEMA = (
     "has_cache boolean, lat double, lng double, "
     "has_parked boolean, p_seq long, p_ts timestamp, p_address string, p_eventtype string"
 )
-INPUT_COLUMNS = ("key", "side", "at", "seq", "address", "eventtype", "lat", "lng", "seed_lat", "seed_lng", "in_seed")
+INPUT_COLUMNS = ("key", "side", "at", "seq", "address", "eventtype", "lat", "lng")
 
 
 def _step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,9 +45,7 @@ def _step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
     out = []
     for r in rows.itertuples(index=False):
         if r.side == 1:
-            if bool(r.in_seed):
-                out.append(("hit", r.seq, r.address, r.eventtype, r.seed_lat, r.seed_lng, r.at))
-            elif has_cache:
+            if has_cache:
                 out.append(("hit", r.seq, r.address, r.eventtype, lat, lng, r.at))
             else:
                 has_parked, p_seq, p_ts, p_address, p_eventtype = True, r.seq, r.at, r.address, r.eventtype
@@ -66,27 +65,20 @@ def keyed_latest(events: DataFrame, responses: DataFrame, seed: DataFrame) -> Da
     ``events`` and ``responses`` are streams; ``seed`` is a static cache table
     (key, lat, lng) probed by a stream-static join.
     """
-    seeded = seed.select(
-        F.col("key").alias("address"), F.col("lat").alias("seed_lat"), F.col("lng").alias("seed_lng"),
-        F.lit(True).alias("in_seed"),
+    seeded = seed.select(F.col("key").alias("address"), "lat", "lng", F.lit(True).alias("in_seed"))
+    probed = events.where("address is not null and eventtype is not null").join(seeded, "address", "left")
+    hits = probed.where("in_seed").select(
+        F.lit("hit").alias("kind"), "seq", "address", "eventtype", "lat", "lng", F.col("ingest_ts").alias("ts")
     )
-    ev = (
-        events.where(F.col("address").isNotNull() & F.col("eventtype").isNotNull())
-        .join(seeded, "address", "left")
-        .select(
-            F.col("address").alias("key"), F.lit(1).alias("side"), F.col("ingest_ts").alias("at"), "seq", "address",
-            "eventtype", F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lng"),
-            "seed_lat", "seed_lng", F.coalesce("in_seed", F.lit(False)).alias("in_seed"),
-        )
+    ev = probed.where("in_seed is null").select(
+        F.col("address").alias("key"), F.lit(1).alias("side"), F.col("ingest_ts").alias("at"), "seq", "address", "eventtype", "lat", "lng"
     )
     resp = responses.select(
-        "key", F.lit(0).alias("side"), F.col("ts").alias("at"), "seq", "address",
-        F.lit(None).cast("string").alias("eventtype"), "lat", "lng",
-        F.lit(None).cast("double").alias("seed_lat"), F.lit(None).cast("double").alias("seed_lng"),
-        F.lit(False).alias("in_seed"),
+        "key", F.lit(0).alias("side"), F.col("ts").alias("at"), "seq", "address", F.lit(None).cast("string").alias("eventtype"), "lat", "lng"
     )
     ship_package(events.sparkSession)
     both = ev.unionByName(resp).select(*INPUT_COLUMNS)
-    return both.groupBy("key").applyInPandasWithState(
+    others = both.groupBy("key").applyInPandasWithState(
         _step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return hits.unionByName(others)

@@ -17,14 +17,14 @@ Every output of batch ``b`` lives in its own ``batch_id=b`` folder and is
 overwritten when the batch is retried, and every read sees only batches < b,
 so a retry never sees its own partial writes: re-running a batch changes
 nothing. Redelivered events are dropped by the query's streaming
-de-duplication on ``seq``, whose state is checkpointed with the offsets. It keeps
-every ``seq``: a bound on arrival time would drop late first deliveries too.
+de-duplication on ``seq``, whose state is checkpointed with the offsets. It marks
+every ``seq`` in a bit: a bound on arrival time would drop late first deliveries too.
 
 State that batches read (cache, lookup history, open pending events) would
 otherwise grow with every batch. Every ``compact_every`` batches the loop
 writes a snapshot of it, ``snapshots/through=b``, derived only from batches
 <= b and therefore identical on a retry; later batches read the newest
-committed snapshot plus the deltas after it.
+committed snapshot plus the deltas after it, and open no older folder.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.plans.storage import committed_subfolders, exists, touch
 from enrichloop.session import stream_state_partitions
+from enrichloop.streaming.seen import first_deliveries, keyed_state_store
 
 OUTPUTS = ("quarantine", "enriched", "requests", "lookups", "cache", "pending", "released", "failures")
 
@@ -93,9 +94,11 @@ class EnrichmentLoop:
         return max(done) if done else None
 
     def _since(self, name: str, snap: int | None, b: int, schema: str, keep_batch: bool = False) -> DataFrame:
-        df = self.table(name, b, schema, keep_batch=True)
-        if snap is not None:
-            df = df.where(F.col("batch_id") > snap)
+        """What the batches after snapshot ``snap`` and before ``b`` wrote, from their folders alone."""
+        paths = [self.path(name, i) for i in range(0 if snap is None else snap + 1, b)]
+        schema = f"{schema}, batch_id int"
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        df = reader.parquet(*paths) if paths else self.spark.createDataFrame([], schema)
         return df if keep_batch else df.drop("batch_id")
 
     def _snap(self, snap: int | None, name: str, schema: str) -> DataFrame:
@@ -187,9 +190,9 @@ class EnrichmentLoop:
 
     # -- running -----------------------------------------------------------
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = events.dropDuplicates(["seq"]).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = first_deliveries(events).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
-        with stream_state_partitions(self.spark, self.cfg.state_partitions):
+        with stream_state_partitions(self.spark, self.cfg.state_partitions), keyed_state_store(self.spark):
             return writer.start()
 
     def enriched(self) -> DataFrame:

@@ -12,7 +12,6 @@ hot key never lies in one frame.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import islice
 
 import pandas as pd
@@ -23,9 +22,8 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from enrichloop.functions.time import from_micros, to_micros
 from enrichloop.plans.common import EVENTS_CTE, SEED_CTE, with_ctes
 from enrichloop.session import ship_package, stream_state_partitions
-from enrichloop.streaming.seen import first_deliveries
+from enrichloop.streaming.seen import first_deliveries, keyed_state_store
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RECORD = "topic string, at long, seq long, address string, eventtype string, lat double, lng double"
 COLUMNS = ["topic", "at", "seq", "address", "eventtype", "lat", "lng"]
 #: Types that also hold for columns without any value.
@@ -33,18 +31,6 @@ KINDS = {"address": object, "eventtype": object, "lat": float, "lng": float}
 FRAME_ROWS = 10_000
 
 
-@contextmanager
-def keyed_state_store(spark: SparkSession) -> Iterator[None]:
-    """Start a query on the state store that keyed state needs; the session's own setting is restored."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 class Parking(StatefulProcessor):
     """State of one key. Writes to the topics "enriched", "requests" and, without address or payload, "quarantine"."""
 
@@ -113,7 +99,7 @@ def parking(events: DataFrame, responses: DataFrame, seed: DataFrame) -> DataFra
 
     ``events``: ts, seq, address, eventtype, each number once. ``responses``: ts, seq, key,
     lat, lng; those without a position change nothing. ``seed`` (key, lat, lng, ts) fills
-    the cache when the stream starts for the first time. Needs the state store ``STATE_STORE``.
+    the cache when the stream starts for the first time. Start it within ``keyed_state_store``.
     """
     ship_package(events.sparkSession)
     asked = events.select(

@@ -149,7 +149,11 @@ def test_compacted_state_gives_the_same_result(spark, odd_dir):
     from tests.oracle import duck
 
     want = duck(odd_dir, jobs.STREAM_PENDING_STATE_SQL)
-    assert loop.pending_before(10_000).count() == len(want)
+    assert loop.pending_before(6).count() == len(want)
+    # Batch 5 opens the snapshot through batch 3 and what batch 4 wrote, no older folder.
+    read = {f.split("/out/")[1].rsplit("/", 1)[0] for state in (loop.cache_before(5), loop.pending_before(5)) for f in state.inputFiles()}
+    assert read <= {"snapshots/through=3/cache", "snapshots/through=3/pending", "cache/batch_id=4", "pending/batch_id=4", "released/batch_id=4"}
+    assert "snapshots/through=3/pending" in read
 
 
 def test_keyed_repeated_response_emits_parked_event_again(spark, tmp_path):
