@@ -2,8 +2,8 @@
 
 The enrichment reads events and the worker's responses, and writes requests; the worker
 reads requests and writes responses and failures. Each is a streaming query with its own
-checkpoint and may stop and restart at any time: Spark's file sink makes every record
-visible once, with all others of its batch, and its file source reads each once. In
+checkpoint and may stop and restart at any time: every record becomes visible once, with
+all others of its batch, and Spark's file source reads each once. In
 production both run all the time; ``run_in_turns`` runs them one after the other until
 neither has anything left to read.
 """
@@ -23,11 +23,10 @@ from enrichloop.plans.common import EVENTS_CTE, REPLIES_CTE, ROUTED_CTE, SEED_CT
 from enrichloop.plans.storage import make_folder
 from enrichloop.session import run_dir, stream_state_partitions
 from enrichloop.sources.tables import table_path
-from enrichloop.streaming.parking import RECORD, parked_events, parking
-from enrichloop.streaming.seen import first_deliveries, keyed_state_store
+from enrichloop.streaming.parking import RECORD, parked_events, start_parking
 from enrichloop.streaming.sources import event_stream
 
-ANSWER = "topic string, key string, lat double, lng double, error string"
+ANSWER = "key string, lat double, lng double, error string, topic string"
 #: An answer to a request comes after all events that wait for it, whatever the clocks say.
 AFTER_ALL_EVENTS = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
@@ -44,17 +43,11 @@ class Exchange:
         folder, schema = (self.worker, ANSWER) if name in ("responses", "failures") else (self.enrichment, RECORD)
         return self.spark.read.schema(schema).parquet(folder).where(F.col("topic") == name)
 
-    def _start(self, rows: DataFrame, program: str, available_now: bool) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("path", f"{self.root}/{program}/topics").partitionBy("topic")
-        writer = writer.option("checkpointLocation", f"{self.root}/{program}/checkpoint")
-        with stream_state_partitions(self.spark, self.cfg.state_partitions), keyed_state_store(self.spark):
-            return (writer.trigger(availableNow=True) if available_now else writer).start()
-
     def start_enrichment(self, events: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Enrich a stream of events (seq, ts, address, eventtype), repeated deliveries included."""
         answers = self.spark.readStream.schema(ANSWER).parquet(self.worker).where("topic = 'responses'")
         answers = answers.select("key", F.lit(AFTER_ALL_EVENTS).alias("ts"), F.lit(0).cast("long").alias("seq"), "lat", "lng")
-        return self._start(parking(first_deliveries(events.select("seq", "ts", "address", "eventtype")), answers, self.seed), "enrichment", available_now)
+        return start_parking(events, answers, self.seed, f"{self.root}/enrichment", self.cfg.state_partitions, available_now)
 
     def start_worker(self, available_now: bool = True) -> StreamingQuery:
         """Look up every requested key; a failed lookup is a record with its reason and stops no other."""
@@ -65,7 +58,10 @@ class Exchange:
             F.when(answered, "responses").otherwise("failures").alias("topic"), "key", "lat", "lng",
             F.when(~answered, F.coalesce("error", "status")).alias("error"),
         )
-        return self._start(rows, "worker", available_now)
+        writer = rows.writeStream.format("parquet").option("path", self.worker).partitionBy("topic")
+        writer = writer.option("checkpointLocation", f"{self.root}/worker/checkpoint")
+        with stream_state_partitions(self.spark, self.cfg.state_partitions):
+            return (writer.trigger(availableNow=True) if available_now else writer).start()
 
     def parked(self) -> DataFrame:
         """Events that still wait: seq, ts, address, eventtype, from the stopped enrichment's checkpoint."""

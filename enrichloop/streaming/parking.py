@@ -1,133 +1,157 @@
-"""Enrichment with per-key streaming state: cached position, parked events, early answers.
+"""Enrichment that parks events until their key is answered: cached positions, parked events, early answers.
 
 The outcome is as if all records came by time, events before answers at the same
 instant, however batches cut the streams. An answer caches a key if an event of the
 key came before it; of several such answers the first counts. A late event can still
-make an earlier answer the right one, so unused answers wait in state.
+make an earlier answer the right one, so unused answers are held too.
 
-A key's events pass through in frames of bounded size and are parked in a list, so a
-hot key never lies in one frame.
+A micro-batch is settled for all its keys at once, by joins and partial aggregations:
+the work grows with the rows, not with a call per key, and no task holds the events
+of a hot key. What the stream holds lies in tables beside its checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StreamingQuery
 
 from enrichloop.functions.time import from_micros, to_micros
+from enrichloop.operators.events import is_valid_event
+from enrichloop.operators.keyed import passing_tables, stored_keys
 from enrichloop.plans.common import EVENTS_CTE, SEED_CTE, with_ctes
-from enrichloop.session import ship_package, stream_state_partitions
+from enrichloop.plans.storage import exists, make_folder, publish_folder
+from enrichloop.session import stream_state_partitions
+from enrichloop.streaming.held import HeldTables
 from enrichloop.streaming.seen import first_deliveries, keyed_state_store
 
-RECORD = "topic string, at long, seq long, address string, eventtype string, lat double, lng double"
-COLUMNS = ["topic", "at", "seq", "address", "eventtype", "lat", "lng"]
-#: Types that also hold for columns without any value.
-KINDS = {"address": object, "eventtype": object, "lat": float, "lng": float}
-FRAME_ROWS = 10_000
-
-
-class Parking(StatefulProcessor):
-    """State of one key. Writes to the topics "enriched", "requests" and, without address or payload, "quarantine"."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.cache = handle.getValueState("cache", "at long, seq long, lat double, lng double")
-        self.first = handle.getValueState("first", "at long")
-        self.parked = handle.getListState("parked", "at long, seq long, eventtype string")
-        self.unused = handle.getListState("unused", "at long, seq long, lat double, lng double")
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        self.cache.update((int(row["at"]), None, *(None if pd.isna(row[c]) else float(row[c]) for c in ("lat", "lng"))))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        cached = self.cache.get() if self.cache.exists() else None
-        seeded = cached is not None and cached[1] is None
-        first = self.first.get()[0] if self.first.exists() else None
-        before, answers = first, []
-        for frame in rows:
-            events = frame[frame["topic"] == "events"]
-            bad = events["eventtype"].isna() | (key[0] is None)
-            if bad.any():
-                yield events[bad].assign(topic="quarantine")[COLUMNS].astype(KINDS)
-                events = events[~bad]
-            if not seeded:
-                given = frame[frame["topic"] == "responses"]
-                answers += [(int(a), int(s), float(x), float(y)) for a, s, x, y in zip(given["at"], given["seq"], given["lat"], given["lng"])]
-                if len(events):
-                    first = min(int(events["at"].min()), first if first is not None else int(events["at"].min()))
-            if cached:
-                yield self._enriched(key, events["at"], events["seq"], events["eventtype"], cached)
-            elif len(events):
-                self.parked.appendList([(int(a), int(s), e) for a, s, e in zip(events["at"], events["seq"], events["eventtype"])])
-        if seeded:
-            return
-        if first is not None and first != before:
-            self.first.update((first,))
-        if before is None and first is not None:
-            yield pd.DataFrame([("requests", first, None, key[0], None, None, None)], columns=COLUMNS)
-        if answers or first != before:
-            answers += [tuple(a) for a in self.unused.get()] if self.unused.exists() else []
-            fitting = [a for a in answers if first is not None and a[0] >= first] + ([tuple(cached)] if cached else [])
-            best = min(fitting, default=None)
-            # Later answers can't become the first one; earlier ones can, if an even earlier event comes.
-            left = sorted({a for a in answers if best is None or a < best})
-            self.unused.put(left) if left else self.unused.clear()
-            if best and best != (tuple(cached) if cached else None):
-                self.cache.update(best)
-            if best and not cached:
-                waiting = iter(self.parked.get())
-                while chunk := list(islice(waiting, FRAME_ROWS)):
-                    yield self._enriched(key, *zip(*chunk), best)
-                self.parked.clear()
-
-    def _enriched(self, key, at, seq, eventtype, position) -> pd.DataFrame:
-        rows = pd.DataFrame({"at": list(at), "seq": list(seq), "eventtype": list(eventtype)})
-        rows = rows.assign(topic="enriched", address=key[0], lat=position[2], lng=position[3])[COLUMNS]
-        return rows.astype(KINDS)
-
-    def close(self) -> None:
-        pass
-
-
-def parking(events: DataFrame, responses: DataFrame, seed: DataFrame) -> DataFrame:
-    """Enriched events, requests and quarantined events, from a stream of events and one of answers.
-
-    ``events``: ts, seq, address, eventtype, each number once. ``responses``: ts, seq, key,
-    lat, lng; those without a position change nothing. ``seed`` (key, lat, lng, ts) fills
-    the cache when the stream starts for the first time. Start it within ``keyed_state_store``.
+#: Records lie in folders by batch and topic, so these columns come last.
+RECORD = "at long, seq long, address string, eventtype string, lat double, lng double, batch_id long, topic string"
+POSITION = "struct<at: long, seq: long, lat: double, lng: double>"
+#: ``first``: when the key's first event came. A cached position without ``seq`` was there from the start.
+HELD = {
+    "keys": f"address string, first long, cached {POSITION}",
+    "parked": "at long, seq long, address string, eventtype string",
+    "unused": f"address string, answer {POSITION}",
+}
+
+
+class Parking:
+    """One stream below ``root``. Writes to the topics "enriched", "requests" and, without address or payload, "quarantine".
+
+    ``seed`` (key, lat, lng, ts) fills the cache when the stream starts for the first time.
     """
-    ship_package(events.sparkSession)
-    asked = events.select(
-        F.lit("events").alias("topic"), to_micros("ts").alias("at"), "seq", "address", "eventtype",
-        F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lng"),
-    )
-    given = responses.where("lat is not null and lng is not null").select(
-        F.lit("responses").alias("topic"), to_micros("ts").alias("at"), "seq", F.col("key").alias("address"),
-        F.lit(None).cast("string").alias("eventtype"), "lat", "lng",
+
+    def __init__(self, spark: SparkSession, root: str, seed: DataFrame):
+        self.spark, self.root, self.held = spark, root, HeldTables(spark, f"{root}/checkpoint", HELD)
+        cached = F.struct(to_micros("ts").alias("at"), F.lit(None).cast("long").alias("seq"), "lat", "lng")
+        self.held.begin(keys=seed.select(F.col("key").alias("address"), F.lit(None).cast("long").alias("first"), cached.alias("cached")))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Settle one micro-batch. Its records appear all at once, and only once if it runs again."""
+        topics = f"{self.root}/topics/batch_id={batch_id}"
+        with passing_tables(self.spark):
+            came = stored_keys(batch, self.spark)
+            if not exists(self.spark, topics):
+                made = f"{self.root}/made/{uuid.uuid4().hex}"
+                self._settle(came, batch_id).write.partitionBy("topic").parquet(made)
+                publish_folder(self.spark, made, topics)
+            self.held.complete(batch_id)
+
+    def _settle(self, came: DataFrame, batch: int) -> DataFrame:
+        """Keep what the batch leaves behind and return the records that it writes."""
+        delivered = came.where("topic = 'events'").select("at", "seq", "address", "eventtype")
+        events = delivered.where(is_valid_event())
+        answers = came.where("topic = 'responses'").select("address", F.struct("at", "seq", "lat", "lng").alias("answer"))
+
+        known = self.held.before("keys", batch).withColumnRenamed("first", "before")
+        touched = events.select("address", F.col("at").alias("came"), F.lit(True).alias("touched"))
+        touched = touched.unionByName(answers.select("address", F.lit(True).alias("touched")), allowMissingColumns=True)
+        keys = touched.unionByName(known, allowMissingColumns=True).groupBy("address").agg(
+            F.max("touched").alias("touched"), F.min("before").alias("before"), F.least(F.min("before"), F.min("came")).alias("first"),
+            F.min("cached").alias("cached"),
+        )
+        seeded = F.col("cached").isNotNull() & F.col("cached.seq").isNull()
+        keys = stored_keys(keys.where("touched").withColumn("seeded", seeded).drop("touched"))
+        waiting = answers.unionByName(self.held.before("unused", batch)).join(keys.where("not seeded"), "address")
+        best = waiting.where(F.col("answer.at") >= F.col("first")).groupBy("address").agg(F.min("answer").alias("best"))
+        position = F.when(F.col("seeded"), F.col("cached")).otherwise(F.least("cached", "best"))
+        keys = stored_keys(keys.join(best, "address", "left").withColumn("position", position).drop("best"))
+
+        placed = events.join(keys.select("address", "position"), "address", "left")
+        fresh = keys.where("cached is null and position is not null").select("address", "position")
+        released = self.held.before("parked", batch).join(fresh, "address")
+        parked = placed.where("position is null").drop("position")
+        self.held.keep(
+            batch, still_held, parked=parked, keys=keys.where("not seeded").select("address", "first", F.col("position").alias("cached")),
+            unused=_open_answers(answers, keys.select("address", F.col("position").alias("cached"))),
+        )
+        enriched = placed.where("position is not null").unionByName(released)
+        asked = keys.where("before is null and first is not null and not seeded")
+        parts = {
+            "enriched": enriched.select("at", "seq", "address", "eventtype", "position.lat", "position.lng"),
+            "requests": asked.select(F.col("first").alias("at"), "address"),
+            "quarantine": delivered.where(~is_valid_event()),
+        }
+        records = self.spark.createDataFrame([], RECORD).drop("batch_id")
+        for topic, rows in parts.items():
+            records = records.unionByName(rows.withColumn("topic", F.lit(topic)), allowMissingColumns=True)
+        return records
+
+
+def _open_answers(answers: DataFrame, keys: DataFrame) -> DataFrame:
+    """Answers that an even earlier event could still make the first one of their key."""
+    known = answers.join(keys.select("address", "cached"), "address", "left")
+    early = F.col("cached").isNull() | (F.col("cached.seq").isNotNull() & (F.col("answer") < F.col("cached")))
+    return known.where(early).select("address", "answer").distinct()
+
+
+def still_held(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The state that all batches left together: one row per key, and no events or answers that are settled."""
+    keys = tables["keys"].groupBy("address").agg(F.min("first").alias("first"), F.min("cached").alias("cached"))
+    parked = tables["parked"].join(keys.where("cached is not null"), "address", "left_anti")
+    return {"keys": keys, "parked": parked, "unused": _open_answers(tables["unused"], keys)}
+
+
+def both(events: DataFrame, responses: DataFrame) -> DataFrame:
+    """Events and answers in one table, as ``Parking.process`` takes them."""
+    asked = events.select(F.lit("events").alias("topic"), to_micros("ts").alias("at"), "seq", "address", "eventtype")
+    given = responses.where("key is not null and lat is not null and lng is not null").select(
+        F.lit("responses").alias("topic"), to_micros("ts").alias("at"), "seq", F.col("key").alias("address"), "lat", "lng"
     )
-    start = seed.select(F.col("key").alias("address"), to_micros("ts").alias("at"), "lat", "lng").groupBy("address")
-    return asked.unionByName(given).groupBy("address").transformWithStateInPandas(Parking(), RECORD, "Append", "None", start)
+    return asked.unionByName(given, allowMissingColumns=True)
 
 
-def run_parking(events: DataFrame, responses: DataFrame, seed: DataFrame, root: str) -> DataFrame:
-    """Read both streams to their present end and return all records written so far, by topic.
+def start_parking(
+    events: DataFrame, responses: DataFrame, seed: DataFrame, root: str, partitions: int | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Enrich a stream of events (seq, ts, address, eventtype), repeated deliveries included, from one of answers.
 
-    Called again with the same ``root``, it goes on from ``root``/checkpoint.
+    ``responses``: ts, seq, key, lat, lng; those without a position change nothing. Records go to
+    ``root``/topics. Called again with the same ``root``, it goes on from ``root``/checkpoint.
     """
     spark = events.sparkSession
-    rows = parking(first_deliveries(events.select("seq", "ts", "address", "eventtype")), responses, seed)
-    with stream_state_partitions(spark), keyed_state_store(spark):
-        query = (
-            rows.writeStream.format("parquet").option("path", f"{root}/topics").partitionBy("topic")
-            .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-        )
-    query.awaitTermination()
-    return spark.read.schema(RECORD).parquet(f"{root}/topics")
+    parking = Parking(spark, root, seed)
+    make_folder(spark, f"{root}/topics")
+    rows = both(first_deliveries(events.select("seq", "ts", "address", "eventtype")), responses)
+    writer = rows.writeStream.foreachBatch(parking.process)
+    writer = writer.option("checkpointLocation", f"{root}/checkpoint")
+    with stream_state_partitions(spark, partitions), keyed_state_store(spark):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def run_parking(events: DataFrame, responses: DataFrame, seed: DataFrame, root: str) -> DataFrame:
+    """Read both streams to their present end and return all records written so far, by topic."""
+    start_parking(events, responses, seed, root).awaitTermination()
+    return events.sparkSession.read.schema(RECORD).parquet(f"{root}/topics")
+
+
+def _held(spark: SparkSession, checkpoint: str) -> dict[str, DataFrame]:
+    held = HeldTables(spark, checkpoint, HELD)
+    end = held.next_batch()
+    return still_held({name: held.before(name, end) for name in HELD})
 
 
 def held_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -136,9 +160,9 @@ def held_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     Returns ``key``, ``state`` ("cached" or "parked"), ``lat``, ``lng``, ``events`` (number
     parked) and ``since``, when the position was cached or the earliest event parked.
     """
-    cached = _state(spark, checkpoint, "cache").select(
-        F.col("key.address").alias("key"), F.lit("cached").alias("state"), "value.lat", "value.lng",
-        F.lit(0).cast("long").alias("events"), from_micros(F.col("value.at")).alias("since"),
+    cached = _held(spark, checkpoint)["keys"].where("cached is not null").select(
+        F.col("address").alias("key"), F.lit("cached").alias("state"), "cached.lat", "cached.lng",
+        F.lit(0).cast("long").alias("events"), from_micros(F.col("cached.at")).alias("since"),
     )
     parked = parked_events(spark, checkpoint).groupBy(F.col("address").alias("key")).agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("since"))
     return cached.unionByName(parked.withColumn("state", F.lit("parked")), allowMissingColumns=True)
@@ -146,15 +170,7 @@ def held_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def parked_events(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The events that a stopped stream still holds: seq, ts, address, eventtype."""
-    held = _state(spark, checkpoint, "parked")
-    return held.select("list_element.seq", from_micros(F.col("list_element.at")).alias("ts"), F.col("key.address").alias("address"), "list_element.eventtype")
-
-
-def _state(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
-    """One state variable of the stream's keyed state."""
-    operators = spark.read.format("state-metadata").load(checkpoint).where(F.col("operatorProperties").contains(f'"stateName":"{name}"'))
-    operator = operators.agg(F.max("operatorId")).first()[0]  # a row per state variable set of a query
-    return spark.read.format("statestore").option("operatorId", operator).option("stateVarName", name).load(checkpoint)
+    return _held(spark, checkpoint)["parked"].select("seq", from_micros(F.col("at")).alias("ts"), "address", "eventtype")
 
 
 HELD_STATE_SQL = with_ctes(EVENTS_CTE, SEED_CTE) + """,
