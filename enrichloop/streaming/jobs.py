@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichloop.config import DEFAULT, EnrichConfig
+from enrichloop.operators.keyed import stored_keys
 from enrichloop.plans.common import EVENTS_CTE, REPLIES_CTE, ROUTED_CTE, SEED_CTE, resolver, seed, with_ctes
 from enrichloop.session import run_dir, stream_state_partitions
 from enrichloop.sources.records import decode_log, key_text
 from enrichloop.sources.tables import read_table_stream, table_path
-from enrichloop.streaming.keyed import keyed_latest
+from enrichloop.streaming.keyed import KeyedLatest
 from enrichloop.streaming.loop import EnrichmentLoop
 from enrichloop.streaming.sources import event_stream
 
@@ -112,20 +113,12 @@ def stream_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_stream_keyed_latest(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:
-    """Keyed-state enrichment with one parked event per key, answered by the response stream."""
-    root = run_dir(spark, "enrich_stream_keyed_latest")
-    seeded = seed(spark, folder, cfg)
-    seeded.write.mode("overwrite").parquet(f"{root}/seed")
-    events = event_stream(spark, table_path(folder, "geo_events")).dropDuplicates(["seq"])
-    responses = read_table_stream(spark, table_path(folder, "geo_responses"), "geo_responses").dropDuplicates(["seq"])
-    out = keyed_latest(events, responses, spark.read.parquet(f"{root}/seed"))
-    with stream_state_partitions(spark, cfg.state_partitions):
-        query = (
-            out.writeStream.format("parquet").option("path", f"{root}/output")
-            .option("checkpointLocation", f"{root}/checkpoint").outputMode("append").trigger(availableNow=True).start()
-        )
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/output")
+    """Enrichment with one parked event per key, answered by the response stream."""
+    loop = KeyedLatest(spark, run_dir(spark, "enrich_stream_keyed_latest"), stored_keys(seed(spark, folder, cfg)))
+    events = event_stream(spark, table_path(folder, "geo_events"))
+    responses = read_table_stream(spark, table_path(folder, "geo_responses"), "geo_responses")
+    loop.start(events, responses, cfg.state_partitions).awaitTermination()
+    return loop.output()
 
 
 def lookup_worker(spark: SparkSession, folder: str, cfg: EnrichConfig = DEFAULT) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Continuous enrichment with one parked event per key, held in keyed state.
+"""Continuous enrichment with one parked event per key.
 
-Events and lookup responses arrive on their own streams and meet in per-key
-state (``applyInPandasWithState``): the cached coordinates and the last
-parked event of the key. Per key, in time order:
+Events and lookup responses arrive on their own streams. Per key the stream holds the
+cached coordinates and the last parked event. Per key, in time order:
 
 * an event of a cached key is enriched at once;
 * an event of an uncached key replaces the parked event and sends a request;
@@ -12,73 +11,112 @@ parked event of the key. Per key, in time order:
   dropped and not cached;
 * a response with a null coordinate counts as not found and changes nothing.
 
-State per key is constant-size. Events of keys in the seed need no state: they meet
-the seed in a join and never pass through Python. The rows that another key has in one
-micro-batch are ordered in memory, so micro-batch size bounds that work.
+So one instant per key decides: the first response after an event. Events before it are
+requests, the last of them is what every response from then on releases, and later events
+take the coordinates of the latest such response. A micro-batch finds these instants for
+all keys at once, by partial aggregations and joins, and no task holds the rows of a key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from enrichloop.session import ship_package
+from enrichloop.operators.asof import asof_match
+from enrichloop.operators.keyed import passing_tables, stored_keys
+from enrichloop.plans.storage import make_folder
+from enrichloop.session import stream_state_partitions
+from enrichloop.streaming.held import HeldTables
+from enrichloop.streaming.seen import first_deliveries, keyed_state_store
 
 OUTPUT_SCHEMA = "kind string, seq long, address string, eventtype string, lat double, lng double, ts timestamp"
-STATE_SCHEMA = (
-    "has_cache boolean, lat double, lng double, "
-    "has_parked boolean, p_seq long, p_ts timestamp, p_address string, p_eventtype string"
-)
-INPUT_COLUMNS = ("key", "side", "at", "seq", "address", "eventtype", "lat", "lng")
-
-
-def _step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["at", "side", "seq"], kind="stable")
-    if state.exists:
-        has_cache, lat, lng, has_parked, p_seq, p_ts, p_address, p_eventtype = state.get
-    else:
-        has_cache, lat, lng, has_parked, p_seq, p_ts, p_address, p_eventtype = (False, None, None, False, None, None, None, None)
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.side == 1:
-            if has_cache:
-                out.append(("hit", r.seq, r.address, r.eventtype, lat, lng, r.at))
-            else:
-                has_parked, p_seq, p_ts, p_address, p_eventtype = True, r.seq, r.at, r.address, r.eventtype
-                out.append(("request", r.seq, r.address, None, None, None, r.at))
-        else:
-            if pd.isna(r.lat) or pd.isna(r.lng) or not has_parked:
-                continue
-            has_cache, lat, lng = True, float(r.lat), float(r.lng)
-            out.append(("released", p_seq, p_address, p_eventtype, lat, lng, r.at))
-    state.update((has_cache, lat, lng, has_parked, p_seq, p_ts, p_address, p_eventtype))
-    yield pd.DataFrame(out, columns=["kind", "seq", "address", "eventtype", "lat", "lng", "ts"])
-
-
-def keyed_latest(events: DataFrame, responses: DataFrame, seed: DataFrame) -> DataFrame:
-    """Streaming output rows tagged ``hit``, ``released`` or ``request``.
-
-    ``events`` and ``responses`` are streams; ``seed`` is a static cache table
-    (key, lat, lng) probed by a stream-static join.
-    """
-    seeded = seed.select(F.col("key").alias("address"), "lat", "lng", F.lit(True).alias("in_seed"))
-    probed = events.where("address is not null and eventtype is not null").join(seeded, "address", "left")
-    hits = probed.where("in_seed").select(
-        F.lit("hit").alias("kind"), "seq", "address", "eventtype", "lat", "lng", F.col("ingest_ts").alias("ts")
-    )
-    ev = probed.where("in_seed is null").select(
-        F.col("address").alias("key"), F.lit(1).alias("side"), F.col("ingest_ts").alias("at"), "seq", "address", "eventtype", "lat", "lng"
-    )
-    resp = responses.select(
-        "key", F.lit(0).alias("side"), F.col("ts").alias("at"), "seq", "address", F.lit(None).cast("string").alias("eventtype"), "lat", "lng"
-    )
-    ship_package(events.sparkSession)
-    both = ev.unionByName(resp).select(*INPUT_COLUMNS)
-    others = both.groupBy("key").applyInPandasWithState(
-        _step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return hits.unionByName(others)
+#: The latest row of a key, by ``batch``, counts.
+HELD = {"keys": "address string, batch long, position struct<lat: double, lng: double>, parked struct<seq: long, eventtype: string>"}
+
+
+def latest_held(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """One row per key: what the last batch that touched it left."""
+    last = F.max_by(F.struct("batch", "position", "parked"), "batch").alias("held")
+    return {"keys": tables["keys"].groupBy("address").agg(last).select("address", "held.*")}
+
+
+class KeyedLatest:
+    """State and outputs of one stream, below ``root``. ``seed`` (key, lat, lng) answers its keys for good."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: DataFrame):
+        self.spark, self.root = spark, root
+        self.seed = seed.select(F.col("key").alias("address"), F.struct("lat", "lng").alias("seeded"))
+        self.held = HeldTables(spark, f"{root}/checkpoint", HELD)
+        self.held.begin()
+        make_folder(spark, f"{root}/output")
+
+    def start(self, events: DataFrame, responses: DataFrame, partitions: int | None = None) -> StreamingQuery:
+        """Read both streams, repeated deliveries included, to their present end."""
+        rows = self.both(first_deliveries(events), responses.dropDuplicates(["seq"]))
+        with stream_state_partitions(self.spark, partitions), keyed_state_store(self.spark):
+            return (
+                rows.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")
+                .trigger(availableNow=True).start()
+            )
+
+    @staticmethod
+    def both(events: DataFrame, responses: DataFrame) -> DataFrame:
+        """Both streams in one, as ``process`` takes them."""
+        asked = events.where("address is not null and eventtype is not null").select(
+            F.lit(True).alias("is_event"), "address", F.col("ingest_ts").alias("ts"), "seq", "eventtype"
+        )
+        given = responses.where("key is not null and lat is not null and lng is not null").select(
+            F.lit(False).alias("is_event"), F.col("key").alias("address"), "ts", "seq", "lat", "lng"
+        )
+        return asked.unionByName(given, allowMissingColumns=True)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with passing_tables(self.spark):
+            rows = self._settle(stored_keys(batch, self.spark), batch_id)
+            rows.write.mode("overwrite").parquet(f"{self.root}/output/batch_id={batch_id}")
+            self.held.complete(batch_id)
+
+    def _settle(self, came: DataFrame, batch: int) -> DataFrame:
+        """Keep what the batch leaves behind and return its rows, tagged ``hit``, ``released`` or ``request``."""
+        probed = came.where("is_event").select("address", "ts", "seq", "eventtype").join(self.seed, "address", "left")
+        events = probed.where("seeded is null").drop("seeded")
+        responses = came.where("not is_event").select("address", "ts", "seq", "lat", "lng")
+
+        held = latest_held({"keys": self.held.before("keys", batch)})["keys"].drop("batch")
+        first = events.groupBy("address").agg(F.min("ts").alias("first"))
+        waiting = stored_keys(first.join(held, "address", "full"))
+        # A response comes before an event of the same instant.
+        releasing = responses.join(waiting.select("address", "first", "parked"), "address").where("parked is not null or ts > first")
+        releasing = stored_keys(releasing.drop("first", "parked"))
+        answered = releasing.groupBy("address").agg(
+            F.min("ts").alias("answered"), F.max_by(F.struct("lat", "lng"), F.struct("ts", "seq")).alias("newest")
+        )
+        keys = stored_keys(waiting.join(answered, "address", "left"))
+
+        placed = events.join(keys.select("address", "position", "answered"), "address", "left")
+        cached = F.col("position").isNotNull() | F.coalesce(F.col("ts") >= F.col("answered"), F.lit(False))
+        requests = placed.where(~cached)
+        last = requests.groupBy("address").agg(F.max_by(F.struct("seq", "eventtype"), F.struct("ts", "seq")).alias("last"))
+        keys = stored_keys(keys.join(last, "address", "left").select(
+            "address", F.lit(batch).cast("long").alias("batch"), F.coalesce("newest", "position").alias("position"),
+            F.coalesce("last", "parked").alias("parked"), (F.col("first").isNotNull() | F.col("newest").isNotNull()).alias("touched"),
+        ))
+        self.held.keep(batch, latest_held, keys=keys.where("touched").drop("touched"))
+
+        hits = asof_match(placed.where(cached).drop("answered"), releasing, "address", "address")
+        found = F.when(F.col("match").isNotNull(), F.struct("match.lat", "match.lng")).otherwise(F.col("position"))
+        parts = {
+            "hit": hits.withColumn("found", found).select("seq", "address", "eventtype", "found.lat", "found.lng", "ts"),
+            "request": requests.select("seq", "address", "ts"),
+            "released": releasing.drop("seq").join(keys.select("address", "parked.seq", "parked.eventtype"), "address"),
+        }
+        rows = probed.where("seeded is not null").select(F.lit("hit").alias("kind"), "seq", "address", "eventtype", "seeded.lat", "seeded.lng", "ts")
+        for kind, part in parts.items():
+            rows = rows.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+        return rows
+
+    def output(self) -> DataFrame:
+        """All rows written so far."""
+        rows = self.spark.read.schema(f"{OUTPUT_SCHEMA}, batch_id long").parquet(f"{self.root}/output")
+        return rows.drop("batch_id")
