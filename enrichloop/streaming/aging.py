@@ -30,7 +30,7 @@ from enrichloop.plans.storage import exists, make_folder
 from enrichloop.session import run_dir, stream_state_partitions
 from enrichloop.sources.tables import read_table_stream, table_path
 from enrichloop.streaming.answers import FOREVER, cache_entries, outcomes
-from enrichloop.streaming.seen import first_deliveries, keyed_state_store
+from enrichloop.streaming.seen import first_deliveries
 from enrichloop.streaming.sources import event_stream
 
 EVENT = ["seq", "ts", "address", "eventtype"]
@@ -125,11 +125,12 @@ def run_aging(events: DataFrame, responses: DataFrame, seed: DataFrame, root: st
     """Read both streams to their present end. Called again with the same ``root``, it goes on from there."""
     spark = events.sparkSession
     enrichment = AgingEnrichment(spark, root, seed, cfg)
-    asked = first_deliveries(events.select(EVENT)).withColumn("is_event", F.lit(True))
+    process = first_deliveries(enrichment.process, spark, f"{root}/checkpoint", F.when(F.col("is_event"), F.col("seq")))
+    asked = events.select(EVENT).withColumn("is_event", F.lit(True))
     given = responses.select(RESPONSE).withColumnRenamed("key", "address").withColumn("is_event", F.lit(False))
-    with stream_state_partitions(spark, cfg.state_partitions), keyed_state_store(spark):
+    with stream_state_partitions(spark, cfg.state_partitions):
         query = (
-            asked.unionByName(given, allowMissingColumns=True).writeStream.foreachBatch(enrichment.process)
+            asked.unionByName(given, allowMissingColumns=True).writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
         )
     query.awaitTermination()

@@ -28,7 +28,7 @@ from enrichloop.operators.keyed import passing_tables, stored_keys
 from enrichloop.plans.storage import make_folder
 from enrichloop.session import stream_state_partitions
 from enrichloop.streaming.held import HeldTables
-from enrichloop.streaming.seen import first_deliveries, keyed_state_store
+from enrichloop.streaming.seen import first_deliveries
 
 OUTPUT_SCHEMA = "kind string, seq long, address string, eventtype string, lat double, lng double, ts timestamp"
 #: The latest row of a key, by ``batch``, counts.
@@ -53,10 +53,11 @@ class KeyedLatest:
 
     def start(self, events: DataFrame, responses: DataFrame, partitions: int | None = None) -> StreamingQuery:
         """Read both streams, repeated deliveries included, to their present end."""
-        rows = self.both(first_deliveries(events), responses.dropDuplicates(["seq"]))
-        with stream_state_partitions(self.spark, partitions), keyed_state_store(self.spark):
+        number = F.col("seq") * 2 + F.col("is_event").cast("int")  # both streams count from one
+        process = first_deliveries(self.process, self.spark, f"{self.root}/checkpoint", number)
+        with stream_state_partitions(self.spark, partitions):
             return (
-                rows.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")
+                self.both(events, responses).writeStream.foreachBatch(process).option("checkpointLocation", f"{self.root}/checkpoint")
                 .trigger(availableNow=True).start()
             )
 

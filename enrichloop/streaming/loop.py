@@ -16,9 +16,9 @@ the ``foreachBatch`` function:
 Every output of batch ``b`` lives in its own ``batch_id=b`` folder and is
 overwritten when the batch is retried, and every read sees only batches < b,
 so a retry never sees its own partial writes: re-running a batch changes
-nothing. Redelivered events are dropped by the query's streaming
-de-duplication on ``seq``, whose state is checkpointed with the offsets. It marks
-every ``seq`` in a bit: a bound on arrival time would drop late first deliveries too.
+nothing. Redelivered events are dropped by their ``seq`` before a batch is
+processed. Every ``seq`` is marked in a bit beside the checkpoint: a bound on
+arrival time would drop late first deliveries too.
 
 State that batches read (cache, lookup history, open pending events) would
 otherwise grow with every batch. Every ``compact_every`` batches the loop
@@ -38,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from enrichloop.config import DEFAULT, EnrichConfig
 from enrichloop.plans.storage import committed_subfolders, exists, touch
 from enrichloop.session import stream_state_partitions
-from enrichloop.streaming.seen import first_deliveries, keyed_state_store
+from enrichloop.streaming.seen import first_deliveries
 
 OUTPUTS = ("quarantine", "enriched", "requests", "lookups", "cache", "pending", "released", "failures")
 
@@ -190,9 +190,10 @@ class EnrichmentLoop:
 
     # -- running -----------------------------------------------------------
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = first_deliveries(events).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        process = first_deliveries(self.process, self.spark, checkpoint, F.col("seq"))
+        writer = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer
-        with stream_state_partitions(self.spark, self.cfg.state_partitions), keyed_state_store(self.spark):
+        with stream_state_partitions(self.spark, self.cfg.state_partitions):
             return writer.start()
 
     def enriched(self) -> DataFrame:

@@ -25,7 +25,7 @@ from enrichloop.plans.common import EVENTS_CTE, SEED_CTE, with_ctes
 from enrichloop.plans.storage import exists, make_folder, publish_folder
 from enrichloop.session import stream_state_partitions
 from enrichloop.streaming.held import HeldTables
-from enrichloop.streaming.seen import first_deliveries, keyed_state_store
+from enrichloop.streaming.seen import first_deliveries
 
 #: Records lie in folders by batch and topic, so these columns come last.
 RECORD = "at long, seq long, address string, eventtype string, lat double, lng double, batch_id long, topic string"
@@ -135,10 +135,10 @@ def start_parking(
     spark = events.sparkSession
     parking = Parking(spark, root, seed)
     make_folder(spark, f"{root}/topics")
-    rows = both(first_deliveries(events.select("seq", "ts", "address", "eventtype")), responses)
-    writer = rows.writeStream.foreachBatch(parking.process)
+    process = first_deliveries(parking.process, spark, f"{root}/checkpoint", F.when(F.col("topic") == "events", F.col("seq")))
+    writer = both(events, responses).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", f"{root}/checkpoint")
-    with stream_state_partitions(spark, partitions), keyed_state_store(spark):
+    with stream_state_partitions(spark, partitions):
         return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

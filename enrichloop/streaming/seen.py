@@ -1,71 +1,48 @@
-"""Drop repeated deliveries by sequence number, in a bit per number.
+"""Drop repeated deliveries by number, in a bit per number.
 
 A bound on arrival time would drop late first deliveries, and keeping every number as
-a state row costs far more than the events are worth. Here each state row covers many
-numbers by one bit each. Neighbouring numbers lie in different rows, so the events
-that arrive together spread over all tasks.
+a row costs far more than the events are worth. Here a row covers 32,768 numbers by one
+bit each. A batch meets these rows in a join, so its own rows stay in Spark's columns
+and spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from enrichloop.session import ship_package
+from enrichloop.streaming.held import HeldTables
 
-#: Numbers per state row, and rows that consecutive numbers take turns in.
-BITS, LANES = 1 << 16, 64
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+Process = Callable[[DataFrame, int], None]
+SEEN = {"numbers": "_block long, _bits binary"}
+#: Whether the bit at ``_place`` is set in ``_bits``.
+IS_SET = "shiftright(cast(conv(hex(substring(_bits, cast(_place div 8 as int) + 1, 1)), 16, 10) as int), cast(_place % 8 as int)) & 1 = 1"
 
 
-@contextmanager
-def keyed_state_store(spark: SparkSession) -> Iterator[None]:
-    """Start a query on the state store that keyed state needs; the session's own setting is restored."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def merged(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """One row per block of numbers."""
+    return {"numbers": tables["numbers"].groupBy("_block").agg(F.bitmap_or_agg("_bits").alias("_bits"))}
 
 
-class SeenNumbers(StatefulProcessor):
-    """Passes each number of a lane once."""
+def first_deliveries(process: Process, spark: SparkSession, checkpoint: str, number: Column) -> Process:
+    """``process``, a function for ``foreachBatch``, without rows whose number came before, however long ago.
 
-    def __init__(self, number: str, columns: list[str], texts: list[str]):
-        self.number, self.columns = number, columns
-        self.kinds = dict.fromkeys(texts, object)  # a text column without any text would else count as numbers
+    Rows whose number is null all pass. The numbers lie beside the stream's ``checkpoint``;
+    a batch that runs again finds those of earlier batches only.
+    """
+    seen = HeldTables(spark, f"{checkpoint}/seen", SEEN)
+    seen.begin()
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "bits binary")
+    def process_first(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.withColumns({"_block": F.bitmap_bucket_number(number), "_place": F.bitmap_bit_position(number)})
+        numbered = placed.where("_block is not null")
+        seen.keep(batch_id, merged, numbers=numbered.groupBy("_block").agg(F.bitmap_construct_agg("_place").alias("_bits")))
+        known = merged({"numbers": seen.before("numbers", batch_id)})["numbers"]
+        # Dealt by block once, for both the repeats within the batch and the join.
+        new = numbered.repartition("_block").dropDuplicates(["_block", "_place"]).join(known, "_block", "left")
+        new = new.where(f"_bits is null or not ({IS_SET})").select(batch.columns)
+        process(new.unionByName(placed.where("_block is null").select(batch.columns)), batch_id)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = self.seen.get() if self.seen.exists() else None
-        bits = np.frombuffer(known[0], np.uint8).copy() if known else np.zeros(BITS // 8, np.uint8)
-        for frame in rows:
-            frame = frame.drop_duplicates(self.number)
-            place = (frame[self.number] // LANES % BITS).to_numpy()
-            new = bits[place >> 3] >> (place & 7) & 1 == 0
-            np.bitwise_or.at(bits, place[new] >> 3, (1 << (place[new] & 7)).astype(np.uint8))
-            yield frame.loc[new, self.columns].astype(self.kinds)
-        self.seen.update((bits.tobytes(),))
-
-    def close(self) -> None:
-        pass
-
-
-def first_deliveries(events: DataFrame, number: str = "seq") -> DataFrame:
-    """The stream without rows whose number came before, however long ago. Numbers must not be null or negative."""
-    ship_package(events.sparkSession)
-    lane = F.struct((F.col(number) % LANES).alias("lane"), F.floor(F.col(number) / (LANES * BITS)).alias("block"))
-    texts = [name for name, kind in events.dtypes if kind == "string"]
-    return events.withColumn("_lane", lane).groupBy("_lane").transformWithStateInPandas(
-        SeenNumbers(number, events.columns, texts), events.schema, "Append", "None"
-    )
+    return process_first
